@@ -1,20 +1,24 @@
-"""DataFrame helpers for join planning."""
+"""DataFrame helpers for running several independent writes at once."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
-# Largest dimension, in rows, that is ever shipped whole to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
+T = TypeVar("T")
 
 
-def broadcast_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
+def run_concurrently(tasks: dict[str, Callable[[], T]], max_workers: int = 8) -> dict[str, T]:
+    """Run independent Spark actions from several threads and return their results.
 
-    The count is one cheap job over a small written dimension.  A larger table is left
-    to the planner, which shuffles both sides (and adaptive execution may still switch
-    to a broadcast at run time when the real size allows it).
+    Spark schedules jobs submitted from different threads side by side, so small
+    writes that do not depend on each other share the cluster instead of queueing.
+    The first failure is raised after all tasks have finished.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    if len(tasks) == 1:
+        name, fn = next(iter(tasks.items()))
+        return {name: fn()}
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beatwise.functions import digits_key, norm_label
-from beatwise.functions.frames import broadcast_bounded
 
 CALENDAR_START = "2012-01-01"
 CALENDAR_END = "2016-12-01"
@@ -42,13 +41,13 @@ def geog_matches(lsoa_areas: DataFrame, borough: DataFrame) -> DataFrame:
     """Every (area, borough) pair whose names match, ignoring case and surrounding blanks."""
     areas = lsoa_areas.select("lsoa_code", norm_label(borough_part("lsoa_name")).alias("_name"))
     names = borough.select("borough_id", norm_label("borough_name").alias("_name"))
-    return areas.join(broadcast_bounded(names), "_name").select("lsoa_code", "borough_id")
+    return areas.join(names, "_name").select("lsoa_code", "borough_id")
 
 
 def dim_geog(lsoa_areas: DataFrame, borough: DataFrame) -> DataFrame:
     """Map each census area to its borough; areas of no borough are absent.
 
-    ``borough`` is the typed borough dimension (33 rows), broadcast to the area scan.
+    ``borough`` is the typed borough dimension (33 rows); the planner broadcasts it.
     A code matching two boroughs would appear twice and is caught by the key audit.
     """
     return geog_matches(lsoa_areas, borough)
@@ -111,7 +110,7 @@ def dim_population(population: DataFrame, borough: DataFrame, years: Sequence[in
     """
     names = borough.select("borough_id", norm_label("borough_name").alias("_name"))
     long = population_long(population, years).withColumn("_name", norm_label("bor_name"))
-    return long.join(broadcast_bounded(names), "_name").select(
+    return long.join(names, "_name").select(
         digits_key("year", "borough_id", "int").alias("pop_id"),
         "year",
         "borough_id",
@@ -170,8 +169,8 @@ def dim_weather(grid_weather: DataFrame, dates: DataFrame, borough: DataFrame) -
     grids = borough.select(F.col("grid_id").cast("long").alias("grid_id")).distinct()
     return (
         cells.filter(consistent)
-        .join(broadcast_bounded(dates.select("date_key")), "date_key", "left_semi")
-        .join(broadcast_bounded(grids), "grid_id", "left_semi")
+        .join(dates.select("date_key"), "date_key", "left_semi")
+        .join(grids, "grid_id", "left_semi")
         .select(
             digits_key("date_key", "grid_id", "long").alias("weather_id"),
             "date_key",
@@ -212,14 +211,17 @@ def label_dictionary(
         F.min_by("_spelling", F.struct((-F.col("_n")).alias("n"), F.col("_spelling").alias("s"))).alias(name_col)
     )
     spark = labels.sparkSession
+    existing_given = existing is not None
     if existing is None:
         existing = spark.createDataFrame([], f"{id_col} int, {name_col} string")
     existing = existing.select(F.col(id_col).cast("int").alias(id_col), F.col(name_col))
     if none_member:
         sentinel = spark.range(1).select(F.lit(0).alias(id_col), F.lit("None").alias(name_col))
         existing = existing.unionByName(sentinel.join(existing.select(id_col), id_col, "left_anti"))
-    largest = existing.agg(F.max(id_col)).first()[0]
-    start = 0 if largest is None else int(largest)
+    start = 0
+    if existing_given:
+        largest = existing.agg(F.max(id_col)).first()[0]
+        start = 0 if largest is None else int(largest)
     new = shown.join(existing.select(norm_label(name_col).alias("_norm")), "_norm", "left_anti")
     numbered = new.select(
         (F.lit(start) + F.row_number().over(Window.orderBy("_norm"))).cast("int").alias(id_col),

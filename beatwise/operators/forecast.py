@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatwise.functions import digits_key
-from beatwise.functions.frames import broadcast_bounded
 from beatwise.operators.marts import CATEGORY_COLUMNS
 
 DEFAULT_K = 0.7530688
@@ -98,9 +97,9 @@ def count_change(forecast: DataFrame, borough: DataFrame, population: DataFrame)
     """Rate changes turned into count changes with the base year's population."""
     pop = population.select("pop_id", "population")
     names = borough.select(F.col("borough_name").alias("borough"), "borough_id")
-    j = forecast.join(broadcast_bounded(names), "borough").withColumn(
+    j = forecast.join(names, "borough").withColumn(
         "pop_id", digits_key("year", "borough_id", "int")
-    ).join(broadcast_bounded(pop), "pop_id")
+    ).join(pop, "pop_id")
     return j.select(
         "borough", "base_key", "target_key",
         *[((F.col(f"new_{s}") - F.col(f"last_{s}")) * F.col("population") / 1000).alias(f"{s}_change") for s in STEMS],
@@ -117,7 +116,7 @@ def change_extrema(changes: DataFrame) -> DataFrame:
 def period_counts(counts: DataFrame, borough: DataFrame) -> DataFrame:
     """Incidents per borough-month and category; NULL where a category has none."""
     names = borough.select("borough_id", F.col("borough_name").alias("borough"))
-    return counts.join(broadcast_bounded(names), "borough_id").groupBy("borough", "crime_date").agg(
+    return counts.join(names, "borough_id").groupBy("borough", "crime_date").agg(
         *[F.sum(f"{stem}_count").alias(f"_{stem}") for stem in STEMS]
     ).select(
         "borough",

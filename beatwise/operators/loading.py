@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatwise.functions import digits_key, months_apart, norm_label, year_of
-from beatwise.functions.frames import broadcast_bounded
 
 DIM_CRIME_COLUMNS = (
     "source", "crime_id", "crime_type_id", "first_outcome_id", "final_outcome_id",
@@ -54,7 +53,8 @@ def encode_incidents(
     ``first_outcome`` is the street row's outcome, or 'None'; ``final_outcome`` the
     matched outcome's label, or 'None'.  Labels match trimmed and lower-cased.  An
     incident whose type has no id is dropped; an outcome with no id gets 0.  The three
-    dictionaries hold one row per label and are broadcast once their size is checked.
+    dictionaries hold one row per label; read from their written tables, they fall
+    under the planner's broadcast size threshold and are broadcast.
     """
     joined = attach_outcomes(incidents, outcomes).select(
         "source",
@@ -69,9 +69,9 @@ def encode_incidents(
         norm_label(F.coalesce(F.col("outcome_type"), F.lit("None"))).alias("_final"),
     )
     return (
-        joined.join(broadcast_bounded(_lookup(types, "crime_type_id", "crime_type", "_type")), "_type")
-        .join(broadcast_bounded(_lookup(firsts, "first_outcome_id", "first_outcome", "_first")), "_first", "left")
-        .join(broadcast_bounded(_lookup(finals, "final_outcome_id", "final_outcome", "_final")), "_final", "left")
+        joined.join(_lookup(types, "crime_type_id", "crime_type", "_type"), "_type")
+        .join(_lookup(firsts, "first_outcome_id", "first_outcome", "_first"), "_first", "left")
+        .join(_lookup(finals, "final_outcome_id", "final_outcome", "_final"), "_final", "left")
         .select(
             "source",
             "crime_id",
@@ -99,14 +99,14 @@ def locate_incidents(encoded: DataFrame, geog: DataFrame, dates: DataFrame, boro
     ``weather_id`` is the crime month's digits then the borough grid's; ``pop_id`` the
     year's digits then the borough id's.  The keys are computed, not looked up, so a
     key without a dimension row stays and is reported by the foreign-key audit.  The
-    geography, calendar and borough tables are small fixed dimensions, broadcast after a
-    size check.
+    geography, calendar and borough tables are small written dimensions, which the
+    planner broadcasts after checking their size against its threshold.
     """
     grids = borough.select("borough_id", "grid_id")
     located = (
-        encoded.join(broadcast_bounded(geog.select("lsoa_code", "borough_id")), "lsoa_code")
-        .join(broadcast_bounded(dates.select(F.col("date_key").alias("crime_date"))), "crime_date", "left_semi")
-        .join(broadcast_bounded(grids), "borough_id", "left")
+        encoded.join(geog.select("lsoa_code", "borough_id"), "lsoa_code")
+        .join(dates.select(F.col("date_key").alias("crime_date")), "crime_date", "left_semi")
+        .join(grids, "borough_id", "left")
     )
     return located.select(
         "source",

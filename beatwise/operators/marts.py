@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatwise.functions import month_of, ratio, year_of
-from beatwise.functions.frames import broadcast_bounded
 from beatwise.operators.categories import NO_CONSEQUENCE, PENALTY, WARNING
 
 # Crime categories, the column stem each one uses in the marts, and its display name.
@@ -36,9 +35,9 @@ TREND_HEADERS = {
 def categorised_incidents(incidents: DataFrame, type_cats: DataFrame, first_cats: DataFrame, final_cats: DataFrame) -> DataFrame:
     """Incident facts with their type, first-outcome and final-outcome categories."""
     return (
-        incidents.join(broadcast_bounded(type_cats.select("crime_type_id", "type_cat")), "crime_type_id", "left")
-        .join(broadcast_bounded(first_cats.select("first_outcome_id", "first_cat")), "first_outcome_id", "left")
-        .join(broadcast_bounded(final_cats.select("final_outcome_id", "final_cat")), "final_outcome_id", "left")
+        incidents.join(type_cats.select("crime_type_id", "type_cat"), "crime_type_id", "left")
+        .join(first_cats.select("first_outcome_id", "first_cat"), "first_outcome_id", "left")
+        .join(final_cats.select("final_outcome_id", "final_cat"), "final_outcome_id", "left")
     )
 
 
@@ -67,11 +66,11 @@ def borough_month_counts(categorised: DataFrame) -> DataFrame:
 
 
 def _with_dims(counts: DataFrame, borough: DataFrame, population: DataFrame, weather: DataFrame | None) -> DataFrame:
-    out = counts.join(broadcast_bounded(population.select("pop_id", "population")), "pop_id").join(
-        broadcast_bounded(borough.select("borough_id", F.col("borough_name").alias("borough"))), "borough_id"
+    out = counts.join(population.select("pop_id", "population"), "pop_id").join(
+        (borough.select("borough_id", F.col("borough_name").alias("borough"))), "borough_id"
     )
     if weather is not None:
-        out = out.join(broadcast_bounded(weather.select("weather_id", *WEATHER_MEASURES)), "weather_id")
+        out = out.join(weather.select("weather_id", *WEATHER_MEASURES), "weather_id")
     return out.withColumn("year", year_of("crime_date")).withColumn("month", month_of("crime_date"))
 
 

@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatwise.functions.frames import run_concurrently
 from beatwise.operators import cleaning, dimensions, loading
 from beatwise.operators.quality import primary_key_violations
 from beatwise.sources.raw import RawTables
@@ -95,11 +96,14 @@ _STAGE_TABLES = (
 
 
 def _audit(tables: dict[str, DataFrame]) -> None:
-    """Raise when a dimension has a duplicate or NULL key."""
-    for name, df in tables.items():
-        bad = primary_key_violations(df, PRIMARY_KEYS[name], name).limit(5).collect()
-        if bad:
-            raise WarehouseIntegrityError(f"{name}: key violations {[tuple(r) for r in bad]}")
+    """Raise when any of the tables has a duplicate or NULL key (one job for all)."""
+    frames = [primary_key_violations(df, PRIMARY_KEYS[name], name) for name, df in tables.items()]
+    found = frames[0]
+    for f in frames[1:]:
+        found = found.unionByName(f)
+    bad = found.limit(5).collect()
+    if bad:
+        raise WarehouseIntegrityError(f"key violations {[tuple(r) for r in bad]}")
 
 
 def build_warehouse(
@@ -110,49 +114,63 @@ def build_warehouse(
     Dimensions are built and audited first; the feeds are staged, cleaned, encoded
     with the dictionaries and located.  An id filed by both forces breaks the incident
     key, so all its incidents go to ``quarantine_ids`` and leave ``dim_crime`` and
-    ``fact_crime``.  The fact is written partitioned by ``crime_date``.
+    ``fact_crime``.  The fact is written partitioned by ``crime_date``.  Tables that do
+    not depend on each other are written concurrently.
     """
     wh = Warehouse(spark, root, raw_dir, settings)
     raw = wh.raw
 
-    def put(df: DataFrame, name: str, part: str | None = None) -> DataFrame:
-        return write_table(df, wh.path(name), part)
+    def put(df: DataFrame, name: str, part: str | None = None):
+        return lambda: write_table(df, wh.path(name), part)
 
     borough = dimensions.dim_borough(raw.boroughs)
-    null_grid = borough.filter(F.col("grid_id").isNull()).limit(1).collect()
-    if null_grid:
+    dates = dimensions.dim_date(spark, settings.calendar_start, settings.calendar_end)
+    if borough.filter(F.col("grid_id").isNull()).limit(1).collect():
         raise WarehouseIntegrityError("dim_borough: NULL grid_id")
-    _audit({"dim_borough": borough})
-    borough = put(borough, "dim_borough")
-    dates = put(dimensions.dim_date(spark, settings.calendar_start, settings.calendar_end), "dim_date")
+    _audit({"dim_borough": borough, "dim_date": dates})
+    staged, quarantined_rows = stage_street(raw.street_crimes)
+    written = run_concurrently({
+        "dim_borough": put(borough, "dim_borough"),
+        "dim_date": put(dates, "dim_date"),
+        "staged_street": put(staged, "staged_street"),
+        "street_quarantine": put(quarantined_rows, "street_quarantine"),
+        "staged_outcomes": put(stage_outcomes(raw.crime_outcomes), "staged_outcomes"),
+        "weather_conflicts": put(dimensions.weather_conflicts(raw.grid_weather), "weather_conflicts"),
+    })
+    borough, dates = written["dim_borough"], written["dim_date"]
+
     geog = dimensions.dim_geog(raw.lsoa_areas, borough)
     pop = dimensions.dim_population(raw.borough_population, borough, settings.population_years)
     weather = dimensions.dim_weather(raw.grid_weather, dates, borough)
-    _audit({"dim_geog": geog, "dim_population": pop, "dim_weather": weather, "dim_date": dates})
-    geog = put(geog, "dim_geog")
-    put(pop, "dim_population")
-    put(weather, "dim_weather")
-    put(dimensions.weather_conflicts(raw.grid_weather), "weather_conflicts")
-
-    staged, quarantined_rows = stage_street(raw.street_crimes)
-    staged = put(staged, "staged_street")
-    put(quarantined_rows, "street_quarantine")
-    staged_out = put(stage_outcomes(raw.crime_outcomes), "staged_outcomes")
-
-    clean = put(cleaning.clean_street_incidents(staged), "clean_street")
-    outs = put(cleaning.clean_outcomes(staged_out), "clean_outcomes")
-
-    types = put(dimensions.crime_type_dictionary(clean), "dict_crime_type")
-    firsts = put(dimensions.first_outcome_dictionary(clean), "dict_first_outcome")
-    finals = put(dimensions.final_outcome_dictionary(outs), "dict_final_outcome")
+    _audit({"dim_geog": geog, "dim_population": pop, "dim_weather": weather})
+    written = run_concurrently({
+        "dim_geog": put(geog, "dim_geog"),
+        "dim_population": put(pop, "dim_population"),
+        "dim_weather": put(weather, "dim_weather"),
+        "clean_street": put(cleaning.clean_street_incidents(written["staged_street"]), "clean_street"),
+        "clean_outcomes": put(cleaning.clean_outcomes(written["staged_outcomes"]), "clean_outcomes"),
+    })
+    geog, clean, outs = written["dim_geog"], written["clean_street"], written["clean_outcomes"]
+
+    types = dimensions.crime_type_dictionary(clean)
+    firsts = dimensions.first_outcome_dictionary(clean)
+    finals = dimensions.final_outcome_dictionary(outs)
+    written = run_concurrently({
+        "dict_crime_type": put(types, "dict_crime_type"),
+        "dict_first_outcome": put(firsts, "dict_first_outcome"),
+        "dict_final_outcome": put(finals, "dict_final_outcome"),
+    })
+    types, firsts, finals = written["dict_crime_type"], written["dict_first_outcome"], written["dict_final_outcome"]
     _audit({"dict_crime_type": types, "dict_first_outcome": firsts, "dict_final_outcome": finals})
 
-    encoded = put(loading.encode_incidents(clean, outs, types, firsts, finals), "incidents_all")
+    encoded = put(loading.encode_incidents(clean, outs, types, firsts, finals), "incidents_all")()
     kept, quarantined = loading.split_shared_ids(encoded)
-    put(loading.dim_crime(quarantined), "quarantine_ids")
-    put(loading.dim_crime(kept), "dim_crime")
-    located = put(loading.locate_incidents(kept, geog, dates, borough), "incident_facts", "crime_date")
-    put(loading.fact_crime(located), "fact_crime", "crime_date")
+    written = run_concurrently({
+        "quarantine_ids": put(loading.dim_crime(quarantined), "quarantine_ids"),
+        "dim_crime": put(loading.dim_crime(kept), "dim_crime"),
+        "incident_facts": put(loading.locate_incidents(kept, geog, dates, borough), "incident_facts", "crime_date"),
+    })
+    put(loading.fact_crime(written["incident_facts"]), "fact_crime", "crime_date")()
     return wh
 
 
