@@ -91,7 +91,7 @@ class Warehouse:
 # Intermediate tables written by the load besides the warehouse tables.
 _STAGE_TABLES = (
     "staged_street", "street_quarantine", "staged_outcomes", "clean_street", "clean_outcomes",
-    "weather_conflicts", "incidents_all", "incident_facts",
+    "weather_conflicts", "incidents_all", "shared_ids", "incident_facts",
 )
 
 
@@ -164,13 +164,15 @@ def build_warehouse(
     _audit({"dict_crime_type": types, "dict_first_outcome": firsts, "dict_final_outcome": finals})
 
     encoded = put(loading.encode_incidents(clean, outs, types, firsts, finals), "incidents_all")()
-    kept, quarantined = loading.split_shared_ids(encoded)
-    written = run_concurrently({
-        "quarantine_ids": put(loading.dim_crime(quarantined), "quarantine_ids"),
+    shared = put(loading.shared_ids(encoded), "shared_ids")()
+    kept = encoded.join(shared, "crime_id", "left_anti")
+    located = loading.locate_incidents(kept, geog, dates, borough)
+    run_concurrently({
+        "quarantine_ids": put(loading.dim_crime(encoded.join(shared, "crime_id", "left_semi")), "quarantine_ids"),
         "dim_crime": put(loading.dim_crime(kept), "dim_crime"),
-        "incident_facts": put(loading.locate_incidents(kept, geog, dates, borough), "incident_facts", "crime_date"),
+        "incident_facts": put(located, "incident_facts", "crime_date"),
+        "fact_crime": put(loading.fact_crime(located), "fact_crime", "crime_date"),
     })
-    put(loading.fact_crime(written["incident_facts"]), "fact_crime", "crime_date")()
     return wh
 
 

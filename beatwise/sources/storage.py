@@ -41,15 +41,17 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
 
 
 def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` and return the written table."""
-    writer = df.write.mode("overwrite")
+    """Replace the table at ``path`` with ``df`` and return the written table.
+
+    A partitioned table is first rebalanced on the partition column: adaptive
+    execution then cuts each value's rows into tasks of the advisory size, so a month
+    of any volume becomes a few right-sized files instead of one file per task and
+    value, and no task holds a whole month.
+    """
     if partition_by:
-        # One sorted pass per task: each task writes one file per partition value.
-        df.sortWithinPartitions(partition_by).write.mode("overwrite").partitionBy(
-            partition_by
-        ).parquet(path)
+        df.hint("rebalance", partition_by).write.mode("overwrite").partitionBy(partition_by).parquet(path)
     else:
-        writer.parquet(path)
+        df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
