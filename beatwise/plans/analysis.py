@@ -99,3 +99,64 @@ def audit_sample(spark: SparkSession, raw_dir: str, per_stratum: int = 10, seed:
     return analysis.audit_sample(wh.incident_facts, wh.dim_borough, per_stratum, seed)
 
 
+
+
+def _outcome_rows(wh) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    from beatwise.operators import prediction
+    from beatwise.plans.marts import final_categories
+
+    finals = final_categories(wh).select("final_outcome_id", "final_cat", F.lower(F.trim("final_outcome")).alias("_final"))
+    rows = prediction.outcome_features(wh.incident_facts).join(finals, "final_outcome_id", "left")
+    return rows.withColumn("_unresolved", prediction.is_unresolved("_final", "final_outcome_id"))
+
+
+def predict_final_outcome(spark: SparkSession, raw_dir: str, min_support: int = 30) -> DataFrame:
+    """Predicted final category, with its probability, of every unresolved incident."""
+    from pyspark.sql import functions as F
+
+    from beatwise.operators import prediction
+
+    rows = _outcome_rows(open_warehouse(spark, raw_dir))
+    train = rows.filter(~F.col("_unresolved") & F.col("final_cat").isNotNull())
+    models = prediction.fit_outcome_model(train)
+    scored = prediction.predict_outcome(models, rows.filter(F.col("_unresolved")), min_support=min_support)
+    return scored.select("source", "crime_id", F.col("pred_cat").alias("final_cat"), "probability")
+
+
+def outcome_model_holdout(spark: SparkSession, raw_dir: str, split_key: int = 201601, min_support: int = 30) -> DataFrame:
+    """Held-out accuracy: train before ``split_key``, score resolved incidents from it on.
+
+    Reports the model's accuracy beside the baseline that predicts each crime type's
+    most frequent category.
+    """
+    from pyspark.sql import functions as F
+
+    from beatwise.operators import prediction
+
+    rows = _outcome_rows(open_warehouse(spark, raw_dir))
+    resolved = rows.filter(~F.col("_unresolved") & F.col("final_cat").isNotNull())
+    train = resolved.filter(F.col("crime_date") < split_key)
+    test = resolved.filter(F.col("crime_date") >= split_key)
+    model = prediction.predict_outcome(prediction.fit_outcome_model(train), test, min_support=min_support)
+    base_levels = (("crime_type_id",), ())
+    base = prediction.predict_outcome(prediction.fit_outcome_model(train, levels=base_levels), test,
+                                      min_support=1, levels=base_levels)
+    m = model.agg(F.avg((F.col("pred_cat") == F.col("final_cat")).cast("double")).alias("accuracy"), F.count(F.lit(1)).alias("scored"))
+    b = base.agg(F.avg((F.col("pred_cat") == F.col("final_cat")).cast("double")).alias("baseline_accuracy"))
+    return m.unionByName(b, allowMissingColumns=True).agg(
+        F.max("accuracy").alias("accuracy"), F.max("baseline_accuracy").alias("baseline_accuracy"), F.max("scored").alias("scored")
+    )
+
+
+def hotspot_clusters(spark: SparkSession, raw_dir: str, cell_deg: float = 0.005, density_factor: float = 3.0) -> DataFrame:
+    """Clusters of dense incident cells per year, from the surviving street rows."""
+    from pyspark.sql import functions as F
+
+    from beatwise.operators import clustering
+
+    points = open_warehouse(spark, raw_dir).clean_street.select(
+        F.substring("month", 1, 4).cast("int").alias("year"), "longitude", "latitude"
+    )
+    return clustering.hotspot_clusters(points, cell_deg, density_factor)
