@@ -32,14 +32,16 @@ def _content(df: DataFrame):
     return F.to_json(F.struct(*fields))
 
 
-def assign_missing_ids(staged: DataFrame, chunk_rows: int = ID_CHUNK_ROWS) -> DataFrame:
+def assign_missing_ids(staged: DataFrame, chunk_rows: int = ID_CHUNK_ROWS, salt: str = "") -> DataFrame:
     """Give every id-less anti-social behaviour row an id of its own; drop other id-less rows.
 
     Identical rows are distinct incidents, so the id hashes the row's content and its
     ordinal among identical copies.  Copies are counted with a map-side-combined
     aggregation and ordinals are generated in chunks spread over tasks, so a group of
     identical rows of any size never lands on one task.  The ids are SHA-256 hex strings
-    (64 characters) and are the same on a rerun over the same input.
+    (64 characters) and are the same on a rerun over the same input.  An incremental
+    load passes its own ``salt`` (its watermark), so a later copy of an identical row
+    becomes a new incident with an id of its own.
     """
     cols = staged.columns
     has_id = staged.filter(F.col("crime_id").isNotNull())
@@ -60,7 +62,7 @@ def assign_missing_ids(staged: DataFrame, chunk_rows: int = ID_CHUNK_ROWS) -> Da
     )
     with_ids = numbered.withColumn(
         "crime_id",
-        F.sha2(F.concat_ws("|", F.lit("asb"), _content(staged.select(*cols)), F.col("_ordinal").cast("string")), 256),
+        F.sha2(F.concat_ws("|", F.lit("asb" + salt), _content(staged.select(*cols)), F.col("_ordinal").cast("string")), 256),
     ).select(*cols)
     return has_id.unionByName(with_ids)
 
@@ -99,9 +101,18 @@ def dedupe_incidents(with_ids: DataFrame) -> DataFrame:
     )
 
 
-def clean_street_incidents(staged: DataFrame) -> DataFrame:
+def clean_street_incidents(staged: DataFrame, salt: str = "") -> DataFrame:
     """Cleaned incidents with every staged column (see :data:`CLEAN_STREET_COLUMNS`)."""
-    return dedupe_incidents(assign_missing_ids(staged))
+    return dedupe_incidents(assign_missing_ids(staged, salt=salt))
+
+
+def outcome_order():
+    """Total order of an id's outcome updates, latest first."""
+    return [
+        F.col("month_key").desc_nulls_last(),
+        norm_label("outcome_type").asc_nulls_last(),
+        F.col("outcome_type").asc_nulls_last(),
+    ]
 
 
 def clean_outcomes(staged_outcomes: DataFrame) -> DataFrame:
@@ -111,11 +122,7 @@ def clean_outcomes(staged_outcomes: DataFrame) -> DataFrame:
     below every valid one; ties go to the smallest normalised label, then the smallest
     raw label.  The label is returned trimmed, in its raw case.
     """
-    w = Window.partitionBy("source", "crime_id").orderBy(
-        F.col("month_key").desc_nulls_last(),
-        norm_label("outcome_type").asc_nulls_last(),
-        F.col("outcome_type").asc_nulls_last(),
-    )
+    w = Window.partitionBy("source", "crime_id").orderBy(*outcome_order())
     return (
         staged_outcomes.withColumn("_rank", F.row_number().over(w))
         .filter(F.col("_rank") == 1)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass, field
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,6 +54,21 @@ class WarehouseSettings:
     calendar_start: str = dimensions.CALENDAR_START
     calendar_end: str = dimensions.CALENDAR_END
     population_years: tuple[int, ...] = dimensions.POPULATION_YEARS
+    published_until: str | None = None
+
+    def feeds(self, raw: RawTables) -> tuple[DataFrame, DataFrame]:
+        """The street and outcome feeds, cut at ``published_until`` (UTC) when set."""
+        street, outcomes = raw.street_crimes, raw.crime_outcomes
+        if self.published_until is not None:
+            cut = F.lit(parse_utc(self.published_until))
+            street, outcomes = street.filter(F.col("published") <= cut), outcomes.filter(F.col("published") <= cut)
+        return street, outcomes
+
+
+def parse_utc(value) -> datetime:
+    """A timestamp given as text or datetime, read as UTC when it has no zone."""
+    ts = datetime.fromisoformat(value) if isinstance(value, str) else value
+    return ts if ts.tzinfo is not None else ts.replace(tzinfo=timezone.utc)
 
 
 @dataclass
@@ -128,13 +144,14 @@ def build_warehouse(
     if borough.filter(F.col("grid_id").isNull()).limit(1).collect():
         raise WarehouseIntegrityError("dim_borough: NULL grid_id")
     _audit({"dim_borough": borough, "dim_date": dates})
-    staged, quarantined_rows = stage_street(raw.street_crimes)
+    street_feed, outcome_feed = settings.feeds(raw)
+    staged, quarantined_rows = stage_street(street_feed)
     written = run_concurrently({
         "dim_borough": put(borough, "dim_borough"),
         "dim_date": put(dates, "dim_date"),
         "staged_street": put(staged, "staged_street"),
         "street_quarantine": put(quarantined_rows, "street_quarantine"),
-        "staged_outcomes": put(stage_outcomes(raw.crime_outcomes), "staged_outcomes"),
+        "staged_outcomes": put(stage_outcomes(outcome_feed), "staged_outcomes"),
         "weather_conflicts": put(dimensions.weather_conflicts(raw.grid_weather), "weather_conflicts"),
     })
     borough, dates = written["dim_borough"], written["dim_date"]
