@@ -26,6 +26,17 @@ INCIDENT_COLUMNS = FACT_COLUMNS + (
 )
 
 
+# Schemas of the partitioned tables as read back (the partition column comes last).
+FACT_SCHEMA_DDL = (
+    "source string, crime_id string, lsoa_code string, borough_id short, weather_id long, pop_id int, crime_date int"
+)
+INCIDENT_FACTS_SCHEMA_DDL = (
+    "source string, crime_id string, lsoa_code string, borough_id short, weather_id long, pop_id int, "
+    "crime_type_id int, first_outcome_id int, final_outcome_id int, outcome_date int, months_between int, "
+    "longitude double, latitude double, crime_date int"
+)
+
+
 def _lookup(dictionary: DataFrame, id_col: str, name_col: str, key: str) -> DataFrame:
     return dictionary.select(norm_label(name_col).alias(key), F.col(id_col))
 

@@ -281,13 +281,23 @@ def late_arrivals(street: DataFrame, late_after_months: int = 2) -> DataFrame:
     )
 
 
+def _late_micros(street: DataFrame) -> F.Column:
+    next_month = F.add_months(F.to_date(F.concat(F.col("month"), F.lit("-01")), "yyyy-MM-dd"), 1)
+    return F.unix_micros("published") - F.unix_date(next_month).cast("long") * F.lit(86_400_000_000)
+
+
 def late_rows(street: DataFrame, allowed_days: int = 92) -> DataFrame:
     """Raw rows published more than ``allowed_days`` after the first day of the next month."""
     next_month = F.add_months(F.to_date(F.concat(F.col("month"), F.lit("-01")), "yyyy-MM-dd"), 1)
     days_late = utc_days("published") - F.unix_date(next_month)
-    micros_late = F.unix_micros("published") - F.unix_date(next_month).cast("long") * F.lit(86_400_000_000)
     return (
-        street.withColumn("_late_micros", micros_late)
+        street.withColumn("_late_micros", _late_micros(street))
         .filter(F.col("_late_micros") > F.lit(allowed_days) * F.lit(86_400_000_000))
         .select("crime_id", "reported_by", "month", "published", days_late.cast("int").alias("days_late"))
     )
+
+
+def on_time_rows(street: DataFrame, allowed_days: int = 92) -> DataFrame:
+    """The rows :func:`late_rows` does not flag, with all their columns."""
+    late = F.coalesce(_late_micros(street) > F.lit(allowed_days) * F.lit(86_400_000_000), F.lit(False))
+    return street.filter(~late)

@@ -12,6 +12,7 @@ import os
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,7 +86,13 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        try:
+            return self.spark.read.parquet(self.path(name))
+        except AnalysisException:
+            # A partitioned table with no rows has no file to take a schema from.
+            if name not in _PARTITIONED_SCHEMAS:
+                raise
+            return self.spark.createDataFrame([], _PARTITIONED_SCHEMAS[name])
 
     @property
     def raw(self) -> RawTables:
@@ -104,10 +111,15 @@ class Warehouse:
         return self.table(name)
 
 
+_PARTITIONED_SCHEMAS = {
+    "fact_crime": loading.FACT_SCHEMA_DDL,
+    "incident_facts": loading.INCIDENT_FACTS_SCHEMA_DDL,
+}
+
 # Intermediate tables written by the load besides the warehouse tables.
 _STAGE_TABLES = (
     "staged_street", "street_quarantine", "staged_outcomes", "clean_street", "clean_outcomes",
-    "weather_conflicts", "incidents_all", "shared_ids", "incident_facts",
+    "weather_conflicts", "incidents_all", "shared_ids", "incident_facts", "street_keys", "outcome_keys",
 )
 
 

@@ -12,6 +12,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,8 +51,12 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> Da
     """
     if partition_by:
         df.hint("rebalance", partition_by).write.mode("overwrite").partitionBy(partition_by).parquet(path)
-    else:
-        df.write.mode("overwrite").parquet(path)
+        try:
+            return df.sparkSession.read.parquet(path)
+        except AnalysisException:
+            # No rows, so no partition folder: the table is empty.
+            return df.sparkSession.createDataFrame([], df.schema)
+    df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
