@@ -112,15 +112,22 @@ def _outcome_rows(wh) -> DataFrame:
     return rows.withColumn("_unresolved", prediction.is_unresolved("_final", "final_outcome_id"))
 
 
+def _written_models(wh, prefix: str, models: list[DataFrame]) -> list[DataFrame]:
+    """Write each level's model (at most one row per feature cell) and read it back, so
+    the planner knows its true size and broadcasts it to the scored incidents."""
+    return [wh.cached(f"{prefix}_{i}", lambda m=m: m) for i, m in enumerate(models)]
+
+
 def predict_final_outcome(spark: SparkSession, raw_dir: str, min_support: int = 30) -> DataFrame:
     """Predicted final category, with its probability, of every unresolved incident."""
     from pyspark.sql import functions as F
 
     from beatwise.operators import prediction
 
-    rows = _outcome_rows(open_warehouse(spark, raw_dir))
+    wh = open_warehouse(spark, raw_dir)
+    rows = _outcome_rows(wh)
     train = rows.filter(~F.col("_unresolved") & F.col("final_cat").isNotNull())
-    models = prediction.fit_outcome_model(train)
+    models = _written_models(wh, "outcome_model", prediction.fit_outcome_model(train))
     scored = prediction.predict_outcome(models, rows.filter(F.col("_unresolved")), min_support=min_support)
     return scored.select("source", "crime_id", F.col("pred_cat").alias("final_cat"), "probability")
 
@@ -135,14 +142,16 @@ def outcome_model_holdout(spark: SparkSession, raw_dir: str, split_key: int = 20
 
     from beatwise.operators import prediction
 
-    rows = _outcome_rows(open_warehouse(spark, raw_dir))
+    wh = open_warehouse(spark, raw_dir)
+    rows = _outcome_rows(wh)
     resolved = rows.filter(~F.col("_unresolved") & F.col("final_cat").isNotNull())
     train = resolved.filter(F.col("crime_date") < split_key)
     test = resolved.filter(F.col("crime_date") >= split_key)
-    model = prediction.predict_outcome(prediction.fit_outcome_model(train), test, min_support=min_support)
+    models = _written_models(wh, f"holdout_model_{split_key}", prediction.fit_outcome_model(train))
+    model = prediction.predict_outcome(models, test, min_support=min_support)
     base_levels = (("crime_type_id",), ())
-    base = prediction.predict_outcome(prediction.fit_outcome_model(train, levels=base_levels), test,
-                                      min_support=1, levels=base_levels)
+    base_models = _written_models(wh, f"holdout_baseline_{split_key}", prediction.fit_outcome_model(train, levels=base_levels))
+    base = prediction.predict_outcome(base_models, test, min_support=1, levels=base_levels)
     m = model.agg(F.avg((F.col("pred_cat") == F.col("final_cat")).cast("double")).alias("accuracy"), F.count(F.lit(1)).alias("scored"))
     b = base.agg(F.avg((F.col("pred_cat") == F.col("final_cat")).cast("double")).alias("baseline_accuracy"))
     return m.unionByName(b, allowMissingColumns=True).agg(
