@@ -1,4 +1,4 @@
-"""Column expressions shared by the operators."""
+"""Column expressions shared by the operators, re-exported for convenience."""
 
 from beatwise.functions.columns import (
     blank_to_null,
@@ -12,3 +12,8 @@ from beatwise.functions.columns import (
     year_of,
     month_of,
 )
+
+__all__ = [
+    "blank_to_null", "digits_key", "month_key", "months_apart", "norm_label", "ratio",
+    "utc_days", "utc_month_key", "year_of", "month_of",
+]

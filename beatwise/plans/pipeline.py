@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatwise.operators import categories, dimensions, loading, quality
+from beatwise.operators import categories, loading, quality
 from beatwise.operators.cleaning import CLEAN_STREET_COLUMNS
 from beatwise.plans.warehouse import PRIMARY_KEYS, Warehouse, open_warehouse
 from beatwise.sources.raw import RAW_TABLES, RawTables

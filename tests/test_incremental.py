@@ -1,6 +1,5 @@
 """Incremental and per-force loads equal a full load over the same rows."""
 
-from pyspark.sql import functions as F
 
 from beatwise.plans import incremental
 from beatwise.plans.warehouse import open_warehouse

@@ -6,7 +6,6 @@ All rows here are made up for the tests.
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from beatwise.operators import analysis, cleaning, dimensions, forecast, loading, marts, quality
 from beatwise.operators.categories import crime_category
