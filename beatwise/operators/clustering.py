@@ -5,8 +5,9 @@ holds at least ``density_factor`` times the year's mean count per occupied cell,
 the rule does not depend on the data volume.  Dense cells that touch (including
 diagonally) form one cluster.  Clusters are found by min-label propagation: each
 round, every dense cell takes the smallest label among itself and its dense
-neighbours, until no label changes.  Each round is a join and a grouped minimum over
-the dense cells only, checkpointed to keep the plan short.
+neighbours and then its label's own label (pointer jumping), until no label changes.
+Each round is a few joins and a grouped minimum over the dense cells only,
+checkpointed to keep the plan short.
 """
 
 from __future__ import annotations
@@ -59,8 +60,14 @@ def connected_cells(dense: DataFrame, max_rounds: int = 200) -> DataFrame:
         proposed = edges.join(labels.select("year", F.col("cell").alias("other"), F.col("label").alias("nl")), ["year", "other"]).groupBy(
             "year", "cell"
         ).agg(F.min("nl").alias("new_label"))
-        updated = labels.join(proposed, ["year", "cell"]).select(
+        stepped = labels.join(proposed, ["year", "cell"]).select(
             "year", "cell", F.least("label", "new_label").alias("label"), (F.col("new_label") < F.col("label")).alias("_changed")
+        )
+        # Pointer jumping: a cell also takes its label's own label, so a long chain of
+        # cells converges in logarithmically many rounds.
+        parents = stepped.select("year", F.col("cell").alias("label"), F.col("label").alias("_up"))
+        updated = stepped.join(parents, ["year", "label"], "left").select(
+            "year", "cell", F.least("label", F.coalesce("_up", "label")).alias("label"), "_changed"
         ).checkpoint()
         changed = updated.filter("_changed").limit(1).count()
         labels = updated.drop("_changed")

@@ -118,6 +118,17 @@ def test_hotspot_clusters_match_connected_components(spark):
     assert got == [(1, 30), (2, 60)]
 
 
+def test_long_cluster_chain_is_one_cluster(spark):
+    # Points made up for the test: a diagonal chain of 40 dense cells and a far cell.
+    pts = [(2016, 0.0025 + 0.005 * i, 0.0025 + 0.005 * i) for i in range(40) for _ in range(10)]
+    pts += [(2016, 3.0, 3.0)] * 10 + [(2016, 9.0 + 0.01 * i, 9.0) for i in range(400)]
+    from beatwise.operators.clustering import hotspot_clusters
+
+    df = spark.createDataFrame(pts, "year int, longitude double, latitude double")
+    got = sorted((r["cells"], r["incidents"]) for r in hotspot_clusters(df, 0.005, 3.0).collect())
+    assert got == [(1, 10), (40, 400)]
+
+
 @pytest.mark.parametrize("n", [1, 3])
 def test_top_lsoas_keep_ties(spark, n):
     rows = [("A", "x", 1, 201601, "L1")] * 3 + [("A", "y", 1, 201601, "L2")] * 3 + [("A", "z", 1, 201601, "L3")]
