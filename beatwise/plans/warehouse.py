@@ -148,19 +148,29 @@ def build_warehouse(
     wh = Warehouse(spark, root, raw_dir, settings)
     raw = wh.raw
 
-    def put(df: DataFrame, name: str, part: str | None = None):
-        return lambda: write_table(df, wh.path(name), part)
+    def put(df: DataFrame, name: str, part: str | None = None, audited: bool = False):
+        def task() -> DataFrame:
+            if audited:
+                _audit({name: df})
+            return write_table(df, wh.path(name), part)
+
+        return task
+
+    def put_borough(df: DataFrame):
+        def task() -> DataFrame:
+            if df.filter(F.col("grid_id").isNull()).limit(1).collect():
+                raise WarehouseIntegrityError("dim_borough: NULL grid_id")
+            return put(df, "dim_borough", audited=True)()
+
+        return task
 
     borough = dimensions.dim_borough(raw.boroughs)
     dates = dimensions.dim_date(spark, settings.calendar_start, settings.calendar_end)
-    if borough.filter(F.col("grid_id").isNull()).limit(1).collect():
-        raise WarehouseIntegrityError("dim_borough: NULL grid_id")
-    _audit({"dim_borough": borough, "dim_date": dates})
     street_feed, outcome_feed = settings.feeds(raw)
     staged, quarantined_rows = stage_street(street_feed)
     written = run_concurrently({
-        "dim_borough": put(borough, "dim_borough"),
-        "dim_date": put(dates, "dim_date"),
+        "dim_borough": put_borough(borough),
+        "dim_date": put(dates, "dim_date", audited=True),
         "staged_street": put(staged, "staged_street"),
         "street_quarantine": put(quarantined_rows, "street_quarantine"),
         "staged_outcomes": put(stage_outcomes(outcome_feed), "staged_outcomes"),
@@ -171,29 +181,27 @@ def build_warehouse(
     geog = dimensions.dim_geog(raw.lsoa_areas, borough)
     pop = dimensions.dim_population(raw.borough_population, borough, settings.population_years)
     weather = dimensions.dim_weather(raw.grid_weather, dates, borough)
-    _audit({"dim_geog": geog, "dim_population": pop, "dim_weather": weather})
     written = run_concurrently({
-        "dim_geog": put(geog, "dim_geog"),
-        "dim_population": put(pop, "dim_population"),
-        "dim_weather": put(weather, "dim_weather"),
+        "dim_geog": put(geog, "dim_geog", audited=True),
+        "dim_population": put(pop, "dim_population", audited=True),
+        "dim_weather": put(weather, "dim_weather", audited=True),
         "clean_street": put(cleaning.clean_street_incidents(written["staged_street"]), "clean_street"),
         "clean_outcomes": put(cleaning.clean_outcomes(written["staged_outcomes"]), "clean_outcomes"),
     })
     geog, clean, outs = written["dim_geog"], written["clean_street"], written["clean_outcomes"]
 
-    types = dimensions.crime_type_dictionary(clean)
-    firsts = dimensions.first_outcome_dictionary(clean)
-    finals = dimensions.final_outcome_dictionary(outs)
+    # Every cleaned incident has a type in the dictionary built from it, so the ids
+    # shared by forces can be found from the cleaned incidents directly.
     written = run_concurrently({
-        "dict_crime_type": put(types, "dict_crime_type"),
-        "dict_first_outcome": put(firsts, "dict_first_outcome"),
-        "dict_final_outcome": put(finals, "dict_final_outcome"),
+        "dict_crime_type": put(dimensions.crime_type_dictionary(clean), "dict_crime_type", audited=True),
+        "dict_first_outcome": put(dimensions.first_outcome_dictionary(clean), "dict_first_outcome", audited=True),
+        "dict_final_outcome": put(dimensions.final_outcome_dictionary(outs), "dict_final_outcome", audited=True),
+        "shared_ids": put(loading.shared_ids(clean), "shared_ids"),
     })
     types, firsts, finals = written["dict_crime_type"], written["dict_first_outcome"], written["dict_final_outcome"]
-    _audit({"dict_crime_type": types, "dict_first_outcome": firsts, "dict_final_outcome": finals})
+    shared = written["shared_ids"]
 
     encoded = put(loading.encode_incidents(clean, outs, types, firsts, finals), "incidents_all")()
-    shared = put(loading.shared_ids(encoded), "shared_ids")()
     kept = encoded.join(shared, "crime_id", "left_anti")
     located = loading.locate_incidents(kept, geog, dates, borough)
     run_concurrently({
