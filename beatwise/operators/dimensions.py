@@ -180,6 +180,19 @@ def dim_weather(grid_weather: DataFrame, dates: DataFrame, borough: DataFrame) -
     )
 
 
+def weather_scaffold(borough: DataFrame, start: str = CALENDAR_START, end: str = CALENDAR_END) -> DataFrame:
+    """Every calendar month key beside every distinct borough grid.
+
+    The months are generated per grid row with ``sequence``, so the pairing needs no
+    join; the result holds calendar months times grids rows.
+    """
+    months = F.explode(F.sequence(F.to_date(F.lit(start)), F.to_date(F.lit(end)), F.expr("interval 1 month")))
+    grids = borough.select(F.col("grid_id").cast("long").alias("grid_id")).distinct()
+    return grids.select("grid_id", months.alias("_m")).select(
+        (F.year("_m") * 100 + F.month("_m")).cast("int").alias("date_key"), "grid_id"
+    )
+
+
 def label_dictionary(
     labels: DataFrame,
     label_col: str,

@@ -56,6 +56,7 @@ class WarehouseSettings:
     calendar_end: str = dimensions.CALENDAR_END
     population_years: tuple[int, ...] = dimensions.POPULATION_YEARS
     published_until: str | None = None
+    extract_format: str = "parquet"
 
     def feeds(self, raw: RawTables) -> tuple[DataFrame, DataFrame]:
         """The street and outcome feeds, cut at ``published_until`` (UTC) when set."""
@@ -96,7 +97,7 @@ class Warehouse:
 
     @property
     def raw(self) -> RawTables:
-        return RawTables(self.spark, self.raw_dir)
+        return RawTables(self.spark, self.raw_dir, self.settings.extract_format)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in WAREHOUSE_TABLES or name in _STAGE_TABLES:

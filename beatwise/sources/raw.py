@@ -52,22 +52,37 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
 RAW_TABLES = tuple(RAW_SCHEMAS)
 
 
-def read_raw(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
-    """Read one raw extract ``{raw_dir}/{name}.parquet`` with its declared schema."""
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(f"{raw_dir.rstrip('/')}/{name}.parquet")
+def read_staged(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
+    """Read an extract with a declared schema, as Parquet or as delimited text.
+
+    Delimited extracts have a header row; empty fields read as NULL and timestamps are
+    parsed as ISO-8601 text.
+    """
+    reader = spark.read.schema(schema)
+    if fmt == "csv":
+        return reader.option("header", True).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX").csv(path)
+    if fmt == "parquet":
+        return reader.parquet(path)
+    raise ValueError(f"unknown extract format {fmt}")
+
+
+def read_raw(spark: SparkSession, raw_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read one raw extract ``{raw_dir}/{name}.{fmt}`` with its declared schema."""
+    return read_staged(spark, f"{raw_dir.rstrip('/')}/{name}.{fmt}", RAW_SCHEMAS[name], fmt)
 
 
 class RawTables:
-    """The six raw extracts of one input folder."""
+    """The six raw extracts of one input folder, all Parquet or all delimited text."""
 
-    def __init__(self, spark: SparkSession, raw_dir: str):
+    def __init__(self, spark: SparkSession, raw_dir: str, fmt: str = "parquet"):
         self.spark = spark
         self.raw_dir = raw_dir
+        self.fmt = fmt
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in RAW_SCHEMAS:
-            return read_raw(self.spark, self.raw_dir, name)
+            return read_raw(self.spark, self.raw_dir, name, self.fmt)
         raise AttributeError(name)
 
     def table(self, name: str) -> DataFrame:
-        return read_raw(self.spark, self.raw_dir, name)
+        return read_raw(self.spark, self.raw_dir, name, self.fmt)
