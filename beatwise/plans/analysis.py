@@ -16,43 +16,52 @@ def outcome_lag(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def outcome_lag_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Months to final outcome per borough, year and crime category."""
     wh = open_warehouse(spark, raw_dir)
     return analysis.outcome_lag_summary(categorised(wh), wh.dim_borough)
 
 
 def outcome_category_matrix(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Incidents per borough, year, first-outcome and final-outcome category."""
     wh = open_warehouse(spark, raw_dir)
     return analysis.outcome_category_matrix(categorised(wh), wh.dim_borough)
 
 
 def unresolved_share(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Share of incidents per borough-month whose latest outcome is absent or pending."""
     wh = open_warehouse(spark, raw_dir)
     return analysis.unresolved_share(wh.incident_facts, wh.dict_final_outcome, wh.dim_borough)
 
 
 def efficiency_league_table(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Boroughs ranked each year by warning-or-penalty share and by crimes per 1,000."""
     wh = open_warehouse(spark, raw_dir)
     return analysis.efficiency_league_table(borough_month_counts(wh), wh.dim_borough, wh.dim_population, wh.dim_weather)
 
 
 def weather_rate_correlation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Correlation of each category rate with each weather measure."""
     return analysis.weather_rate_correlation(trend_mart(open_warehouse(spark, raw_dir)))
 
 
 def weather_rate_regression(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per category, rate on the weather with one intercept per borough."""
     return analysis.weather_rate_regression(trend_mart(open_warehouse(spark, raw_dir)))
 
 
 def lsoa_monthly_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Incidents per census area, month and category."""
     return analysis.lsoa_monthly_counts(categorised(open_warehouse(spark, raw_dir)))
 
 
 def top_lsoas_per_borough(spark: SparkSession, raw_dir: str, n: int = 5) -> DataFrame:
+    """The areas with most incidents per borough and year, ties kept."""
     wh = open_warehouse(spark, raw_dir)
     return analysis.top_lsoas_per_borough(wh.incident_facts, wh.dim_borough, n)
 
 
 def crime_type_share(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Share of each crime type in each borough's yearly incidents."""
     wh = open_warehouse(spark, raw_dir)
     return analysis.crime_type_share(wh.incident_facts, wh.dict_crime_type, wh.dim_borough)
 
@@ -63,38 +72,46 @@ def _monthly(wh) -> DataFrame:
 
 
 def rolling_12_month_rate(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Trailing twelve-month incidents per 1,000 residents."""
     wh = open_warehouse(spark, raw_dir)
     return analysis.rolling_12_month_rate(_monthly(wh), wh.dim_population)
 
 
 def year_over_year_change(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Yearly incidents per borough and category with the change from the year before."""
     wh = open_warehouse(spark, raw_dir)
     return analysis.year_over_year_change(categorised(wh), wh.dim_borough, wh.settings.population_years)
 
 
 def location_hotspots(spark: SparkSession, raw_dir: str, n: int = 20) -> DataFrame:
+    """The snapped points with most incidents each year, ties kept."""
     return analysis.location_hotspots(open_warehouse(spark, raw_dir).clean_street, n)
 
 
 def borough_month_anomalies(spark: SparkSession, raw_dir: str, threshold: float = 3.0) -> DataFrame:
+    """Borough-months far from the borough's usual monthly count."""
     return analysis.borough_month_anomalies(_monthly(open_warehouse(spark, raw_dir)), threshold)
 
 
 def approx_distinct_locations(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Estimated distinct snapped points per borough-month."""
     wh = open_warehouse(spark, raw_dir)
     return analysis.approx_distinct_locations(wh.incident_facts, wh.dim_borough)
 
 
 def approx_lag_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of months to outcome per borough."""
     wh = open_warehouse(spark, raw_dir)
     return analysis.approx_lag_quantiles(wh.incident_facts, wh.dim_borough)
 
 
 def approx_top_lsoas(spark: SparkSession, raw_dir: str, min_share: float = 0.01) -> DataFrame:
+    """Areas holding at least a given share of a year's incidents."""
     return analysis.heavy_lsoas(open_warehouse(spark, raw_dir).incident_facts, min_share)
 
 
 def audit_sample(spark: SparkSession, raw_dir: str, per_stratum: int = 10, seed: int = 0) -> DataFrame:
+    """A seeded stratified sample of incidents per borough-month."""
     wh = open_warehouse(spark, raw_dir)
     return analysis.audit_sample(wh.incident_facts, wh.dim_borough, per_stratum, seed)
 

@@ -17,14 +17,17 @@ from beatwise.sources.storage import export_with_headers, new_run_folder, publis
 
 
 def type_categories(wh: Warehouse) -> DataFrame:
+    """Crime type categories of the warehouse, written once."""
     return wh.cached("cat_crime_type", lambda: categories.crime_category(wh.dict_crime_type))
 
 
 def first_categories(wh: Warehouse) -> DataFrame:
+    """First-outcome categories of the warehouse, written once."""
     return wh.cached("cat_first_outcome", lambda: categories.first_outcome_category(wh.dict_first_outcome))
 
 
 def final_categories(wh: Warehouse) -> DataFrame:
+    """Final-outcome categories of the warehouse, written once."""
     return wh.cached("cat_final_outcome", lambda: categories.final_outcome_category(wh.dict_final_outcome))
 
 
@@ -34,10 +37,12 @@ def categorised(wh: Warehouse) -> DataFrame:
 
 
 def borough_month_counts(wh: Warehouse) -> DataFrame:
+    """Incidents, actions and category counts per borough-month, written once."""
     return wh.cached("mart_counts", lambda: marts.borough_month_counts(categorised(wh)))
 
 
 def efficiency_mart(wh: Warehouse) -> DataFrame:
+    """The written police efficiency mart of a warehouse."""
     return wh.cached(
         "mart_police_efficiency",
         lambda: marts.police_efficiency(borough_month_counts(wh), wh.dim_borough, wh.dim_population, wh.dim_weather),
@@ -45,6 +50,7 @@ def efficiency_mart(wh: Warehouse) -> DataFrame:
 
 
 def trend_mart(wh: Warehouse) -> DataFrame:
+    """The written weather trend mart of a warehouse."""
     return wh.cached(
         "mart_weather_trend",
         lambda: marts.weather_trend(borough_month_counts(wh), wh.dim_borough, wh.dim_population, wh.dim_weather),
@@ -52,10 +58,12 @@ def trend_mart(wh: Warehouse) -> DataFrame:
 
 
 def climatology(wh: Warehouse) -> DataFrame:
+    """The written city-wide climatology of a warehouse."""
     return wh.cached("mart_climatology", lambda: marts.monthly_climatology(trend_mart(wh)))
 
 
 def period_counts_all(wh: Warehouse) -> DataFrame:
+    """Category counts per borough and month (NULL for none), written once."""
     return wh.cached("mart_period_counts", lambda: forecast.period_counts(borough_month_counts(wh), wh.dim_borough))
 
 

@@ -43,22 +43,27 @@ def clean_outcomes(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def build_dim_borough(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The borough dimension: typed ids, trimmed names, weather grid ids."""
     return open_warehouse(spark, raw_dir).dim_borough
 
 
 def build_dim_geog(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Census areas mapped to their borough by the borough part of the area name."""
     return open_warehouse(spark, raw_dir).dim_geog
 
 
 def build_dim_date(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The calendar dimension: month key, year, month and season."""
     return open_warehouse(spark, raw_dir).dim_date
 
 
 def build_dim_population(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Population per borough and year, keyed by year then borough id digits."""
     return open_warehouse(spark, raw_dir).dim_population
 
 
 def build_dim_weather(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Temperature, rainfall and sunshine per calendar month and borough grid."""
     return open_warehouse(spark, raw_dir).dim_weather
 
 
@@ -68,14 +73,17 @@ def weather_conflicts(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def build_crime_type_dictionary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Integer ids of the distinct crime type labels."""
     return open_warehouse(spark, raw_dir).dict_crime_type
 
 
 def build_first_outcome_dictionary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Integer ids of the outcome labels at publication, with 0 for none."""
     return open_warehouse(spark, raw_dir).dict_first_outcome
 
 
 def build_final_outcome_dictionary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Integer ids of the latest outcome labels, with 0 for none."""
     return open_warehouse(spark, raw_dir).dict_final_outcome
 
 
@@ -94,14 +102,17 @@ def load_fact_crime(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def crime_category(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each crime type's analysis category."""
     return categories.crime_category(open_warehouse(spark, raw_dir).dict_crime_type)
 
 
 def first_outcome_category(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each first-outcome label's category: No Consequence, Penalty Issued or Warning."""
     return categories.first_outcome_category(open_warehouse(spark, raw_dir).dict_first_outcome)
 
 
 def final_outcome_category(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each final-outcome label's category: No Consequence, Penalty Issued or Warning."""
     return categories.final_outcome_category(open_warehouse(spark, raw_dir).dict_final_outcome)
 
 
@@ -113,6 +124,7 @@ def _raw(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
 
 
 def join_fanout(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Street ids whose join to the outcome feed does not give exactly one row."""
     raw = RawTables(spark, raw_dir)
     return quality.join_fanout(raw.street_crimes, raw.crime_outcomes)
 
@@ -126,27 +138,33 @@ def key_lookup(spark: SparkSession, raw_dir: str, crime_id: str | None = None) -
 
 
 def row_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Rows of each raw table."""
     return quality.row_counts(_raw(spark, raw_dir))
 
 
 def null_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """NULL count and share of every raw column."""
     return quality.null_profile(_raw(spark, raw_dir))
 
 
 def max_length(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Longest value of every raw string column, trailing blanks ignored."""
     return quality.max_length(_raw(spark, raw_dir))
 
 
 def duplicate_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per force and month: rows, exact repeats, missing and conflicting ids, unlocated rows, survivors."""
     wh = open_warehouse(spark, raw_dir)
     return quality.duplicate_profile(wh.raw.street_crimes, wh.clean_street)
 
 
 def cross_force_ids(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Incident ids filed by more than one force."""
     return quality.cross_force_ids(RawTables(spark, raw_dir).street_crimes)
 
 
 def late_arrivals(spark: SparkSession, raw_dir: str, late_after_months: int = 2) -> DataFrame:
+    """Rows per publication month and delay from the incident month."""
     return quality.late_arrivals(RawTables(spark, raw_dir).street_crimes, late_after_months)
 
 
@@ -162,6 +180,7 @@ def check_primary_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def check_foreign_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """References without a parent row, for the warehouse's declared relations."""
     wh = open_warehouse(spark, raw_dir)
     b, dc, fc = wh.dim_borough, wh.dim_crime, wh.fact_crime
     relations = [
@@ -208,22 +227,26 @@ COLUMN_RULES = (
 
 
 def check_columns(spark: SparkSession, raw_dir: str, rules=COLUMN_RULES) -> DataFrame:
+    """Violations of the warehouse's not-null, width and range rules, one row per rule."""
     wh = open_warehouse(spark, raw_dir)
     tables = {name: wh.table(name) for name in dict.fromkeys(r[0] for r in rules)}
     return quality.check_columns(tables, rules)
 
 
 def unmapped_locations(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Incidents whose census area is not in the geography dimension."""
     wh = open_warehouse(spark, raw_dir)
     return quality.unmapped_locations(wh.incidents_all, wh.dim_geog)
 
 
 def reconcile_fact(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Fact and incident-dimension rows matched one to one on the incident key."""
     wh = open_warehouse(spark, raw_dir)
     return quality.reconcile_fact(wh.fact_crime, wh.dim_crime)
 
 
 def grid_coverage(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Present versus expected cells of the weather dimension and both marts."""
     from beatwise.plans.marts import efficiency_mart, trend_mart
 
     wh = open_warehouse(spark, raw_dir)
@@ -241,6 +264,7 @@ def grid_coverage(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def stream_late_rows(spark: SparkSession, raw_dir: str, allowed_days: int = 92) -> DataFrame:
+    """Street rows published too long after their month (batch form of the late quarantine)."""
     return quality.late_rows(RawTables(spark, raw_dir).street_crimes, allowed_days)
 
 
