@@ -87,14 +87,32 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def table(self, name: str) -> DataFrame:
+        """A table of this warehouse, or of the warehouse it was derived from.
+
+        An incremental load writes only the tables it changes and names its parent
+        folder for the rest.
+        """
         try:
             return self.spark.read.parquet(self.path(name))
-        except AnalysisException:
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" in str(err):
+                parent = self.parent()
+                if parent is None:
+                    raise
+                return Warehouse(self.spark, parent, self.raw_dir, self.settings).table(name)
             # A partitioned table with no rows has no file to take a schema from.
             if name not in _PARTITIONED_SCHEMAS:
                 raise
             return self.spark.createDataFrame([], _PARTITIONED_SCHEMAS[name])
 
+    def parent(self) -> str | None:
+        """The folder of the warehouse this one was derived from, if any."""
+        try:
+            row = self.spark.read.parquet(self.path("_parent")).first()
+        except AnalysisException:
+            return None
+        return None if row is None else row[0]
+
     @property
     def raw(self) -> RawTables:
         return RawTables(self.spark, self.raw_dir, self.settings.extract_format)
