@@ -136,3 +136,36 @@ def test_top_lsoas_keep_ties(spark, n):
     borough = spark.createDataFrame([(1, "Alpha", 1)], "borough_id short, borough_name string, grid_id long")
     got = analysis.top_lsoas_per_borough(inc, borough, n).collect()
     assert len(got) == (2 if n == 1 else 3) and all(r["rank"] <= n for r in got)
+
+
+def test_dedup_trims_each_key_before_the_shuffle(spark):
+    from beatwise.operators import cleaning
+    from beatwise.sources.raw import RawTables
+    from beatwise.sources.staging import stage_outcomes, stage_street
+
+    raw = RawTables(spark, data_dir(RAW))
+    staged, _ = stage_street(raw.street_crimes)
+    for df in (cleaning.clean_street_incidents(staged), cleaning.clean_outcomes(stage_outcomes(raw.crime_outcomes))):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_hot_id_keeps_one_survivor(spark):
+    from beatwise.operators import cleaning
+    from beatwise.sources.raw import RawTables
+    from beatwise.sources.staging import stage_street
+
+    street = RawTables(spark, data_dir("sf0.001")).street_crimes
+    hot = street.filter(F.col("crime_id").isNotNull()).limit(1)
+    # Made-up skew for the test: one id repeated across a third of a larger feed.
+    n = street.count() // 2
+    copies = hot.withColumn("_k", F.explode(F.sequence(F.lit(1), F.lit(n)))).withColumn(
+        "published", F.expr("published + make_interval(0, 0, 0, 0, 0, 0, _k)")
+    ).drop("_k")
+    staged, _ = stage_street(street.unionByName(copies))
+    out = cleaning.clean_street_incidents(staged)
+    hot_id = hot.first()["crime_id"]
+    rows = out.filter(F.col("crime_id") == hot_id).collect()
+    assert len(rows) == 1
+    latest = copies.agg(F.max("published")).first()[0]
+    assert rows[0]["published"] == latest
