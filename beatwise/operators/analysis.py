@@ -324,3 +324,33 @@ def audit_sample(incidents: DataFrame, borough: DataFrame, per_stratum: int = 10
     w = Window.partitionBy("borough_id", "crime_date").orderBy(key, F.col("source"), F.col("crime_id"))
     picked = incidents.withColumn("_pick", F.row_number().over(w)).filter(F.col("_pick") <= per_stratum)
     return picked.join(_names(borough), "borough_id").select("source", "crime_id", "borough", "crime_date", "lsoa_code")
+
+
+def force_efficiency(categorised: DataFrame) -> DataFrame:
+    """Per force and crime year: incidents and the shares drawing a warning or a penalty."""
+    from beatwise.operators.marts import action_flags
+
+    warning, penalty = action_flags()
+    counts = categorised.groupBy("source", year_of("crime_date").alias("year")).agg(
+        F.count(F.lit(1)).alias("incidents"), F.count_if(warning).alias("_w"), F.count_if(penalty).alias("_p")
+    )
+    return counts.select(
+        "source", "year", F.col("incidents").cast("long"),
+        ratio("_w", "incidents").alias("warning_ratio"), ratio("_p", "incidents").alias("penalty_ratio"),
+    )
+
+
+def outcome_transitions(incidents: DataFrame, firsts: DataFrame, finals: DataFrame) -> DataFrame:
+    """Incidents per crime year, outcome at publication and latest outcome, with the
+    share of that first outcome's incidents reaching each latest outcome."""
+    counts = incidents.groupBy(year_of("crime_date").alias("year"), "first_outcome_id", "final_outcome_id").agg(
+        F.count(F.lit(1)).alias("incidents")
+    )
+    labelled = counts.join(firsts.select("first_outcome_id", "first_outcome"), "first_outcome_id").join(
+        finals.select("final_outcome_id", "final_outcome"), "final_outcome_id"
+    )
+    w = Window.partitionBy("year", "first_outcome")
+    return labelled.select(
+        "year", "first_outcome", "final_outcome", F.col("incidents").cast("long"),
+        ratio(F.col("incidents"), F.sum("incidents").over(w)).alias("share"),
+    )

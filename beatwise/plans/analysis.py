@@ -186,3 +186,14 @@ def hotspot_clusters(spark: SparkSession, raw_dir: str, cell_deg: float = 0.005,
         F.substring("month", 1, 4).cast("int").alias("year"), "longitude", "latitude"
     )
     return clustering.hotspot_clusters(points, cell_deg, density_factor)
+
+
+def force_efficiency(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per force and year: incidents and warning and penalty shares."""
+    return analysis.force_efficiency(categorised(open_warehouse(spark, raw_dir)))
+
+
+def outcome_transitions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How incidents move from their outcome at publication to their latest outcome."""
+    wh = open_warehouse(spark, raw_dir)
+    return analysis.outcome_transitions(wh.incident_facts, wh.dict_first_outcome, wh.dict_final_outcome)
