@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatwise.functions.frames import run_concurrently
 from beatwise.operators import categories, forecast, marts
 from beatwise.plans.warehouse import Warehouse, open_warehouse
 from beatwise.sources.storage import export_with_headers, new_run_folder, publish_view
@@ -33,7 +34,10 @@ def final_categories(wh: Warehouse) -> DataFrame:
 
 def categorised(wh: Warehouse) -> DataFrame:
     """Incident facts with their three categories (not written; read from the fact)."""
-    return marts.categorised_incidents(wh.incident_facts, type_categories(wh), first_categories(wh), final_categories(wh))
+    cats = run_concurrently({
+        "type": lambda: type_categories(wh), "first": lambda: first_categories(wh), "final": lambda: final_categories(wh),
+    })
+    return marts.categorised_incidents(wh.incident_facts, cats["type"], cats["first"], cats["final"])
 
 
 def borough_month_counts(wh: Warehouse) -> DataFrame:

@@ -9,6 +9,7 @@ after a stop part-way, leaves the same tables and never appends twice.
 from __future__ import annotations
 
 import os
+import threading
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
@@ -44,6 +45,9 @@ PRIMARY_KEYS = {
 }
 
 
+_CACHE_LOCK = threading.Lock()
+
+
 class WarehouseIntegrityError(RuntimeError):
     """Raised before writing when a dimension breaks a declared key or rule."""
 
@@ -124,9 +128,12 @@ class Warehouse:
 
     def cached(self, name: str, build, partition_by: str | None = None) -> DataFrame:
         """A table derived from the warehouse, written once under its folder and reused."""
-        if name not in self.derived:
-            write_table(build(), self.path(name), partition_by)
-            self.derived[name] = True
+        with _CACHE_LOCK:
+            lock = self.derived.setdefault(("lock", name), threading.Lock())
+        with lock:
+            if name not in self.derived:
+                write_table(build(), self.path(name), partition_by)
+                self.derived[name] = True
         return self.table(name)
 
 
@@ -233,14 +240,16 @@ def build_warehouse(
 
 
 _OPEN: dict[tuple, Warehouse] = {}
+_OPEN_LOCK = threading.Lock()
 
 
 def open_warehouse(spark: SparkSession, raw_dir: str, settings: WarehouseSettings = WarehouseSettings()) -> Warehouse:
     """The session's warehouse for ``raw_dir``, loaded on first use under the shared root."""
     key = (spark.sparkContext.applicationId, os.path.abspath(raw_dir), settings)
-    if key not in _OPEN:
-        _OPEN[key] = build_warehouse(spark, raw_dir, new_run_folder(spark, "warehouse"), settings)
-    return _OPEN[key]
+    with _OPEN_LOCK:
+        if key not in _OPEN:
+            _OPEN[key] = build_warehouse(spark, raw_dir, new_run_folder(spark, "warehouse"), settings)
+        return _OPEN[key]
 
 
 def warehouse_row_counts(wh: Warehouse) -> DataFrame:
