@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatwise.functions import digits_key, months_apart, norm_label, year_of
+from beatwise.functions import digits_key, month_key, months_apart, norm_label, year_of
 
 DIM_CRIME_COLUMNS = (
     "source", "crime_id", "crime_type_id", "first_outcome_id", "final_outcome_id",
@@ -41,6 +41,20 @@ def _lookup(dictionary: DataFrame, id_col: str, name_col: str, key: str) -> Data
     return dictionary.select(norm_label(name_col).alias(key), F.col(id_col))
 
 
+def incident_dates(df: DataFrame, crime_month: str = "month_key", outcome_month: str = "outcome_date") -> DataFrame:
+    """Add ``crime_date``, ``outcome_date`` (``yyyymm`` keys) and ``months_between``.
+
+    Inputs may be ``yyyy-MM`` text or keys already parsed; a malformed or missing month
+    gives NULL keys.  ``months_between`` counts month boundaries (12 x year difference
+    plus month difference) and is negative when the outcome month comes first.
+    """
+    def key(c: str) -> F.Column:
+        return month_key(c) if dict(df.dtypes)[c] == "string" else F.col(c).cast("int")
+
+    out = df.withColumn("crime_date", key(crime_month)).withColumn("outcome_date", key(outcome_month))
+    return out.withColumn("months_between", months_apart("crime_date", "outcome_date"))
+
+
 def attach_outcomes(incidents: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Left-join each cleaned incident to the cleaned outcome of the same force and id.
 
@@ -67,11 +81,12 @@ def encode_incidents(
     dictionaries hold one row per label; read from their written tables, they fall
     under the planner's broadcast size threshold and are broadcast.
     """
-    joined = attach_outcomes(incidents, outcomes).select(
+    joined = incident_dates(attach_outcomes(incidents, outcomes)).select(
         "source",
         "crime_id",
-        F.col("month_key").alias("crime_date"),
+        "crime_date",
         "outcome_date",
+        "months_between",
         "lsoa_code",
         "longitude",
         "latitude",
@@ -91,7 +106,7 @@ def encode_incidents(
             F.coalesce("final_outcome_id", F.lit(0)).cast("int").alias("final_outcome_id"),
             F.col("crime_date").cast("int").alias("crime_date"),
             F.col("outcome_date").cast("int").alias("outcome_date"),
-            months_apart("crime_date", "outcome_date").alias("months_between"),
+            F.col("months_between").cast("int").alias("months_between"),
             "lsoa_code",
             "longitude",
             "latitude",

@@ -313,3 +313,10 @@ def test_crime_category_defaults(spark):
     types = spark.createDataFrame([(1, "Anti-social behaviour"), (2, "Robbery "), (3, "Drug offences"), (4, "Break-in")], "crime_type_id int, crime_type string")
     got = {r["crime_type_id"]: r["type_cat"] for r in crime_category(types).collect()}
     assert got == {1: "Antisocial", 2: "Violent", 3: "Other", 4: "Theft"}
+
+
+def test_incident_dates_from_text_months(spark):
+    df = spark.createDataFrame([("2015-11", "2016-02"), ("2015-11", None), ("2015-11", "2016-13"), ("2016-03", "2015-12")],
+                               "month string, outcome_month string")
+    got = [tuple(r) for r in loading.incident_dates(df, "month", "outcome_month").select("crime_date", "outcome_date", "months_between").collect()]
+    assert got == [(201511, 201602, 3), (201511, None, None), (201511, None, None), (201603, 201512, -3)]
