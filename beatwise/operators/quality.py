@@ -224,10 +224,11 @@ def duplicate_profile(street: DataFrame, kept: DataFrame) -> DataFrame:
         F.count_if(F.col("crime_id").isNull()).alias("null_ids"),
         F.count_if(F.col("lsoa_code").isNull()).alias("unlocated"),
     )
-    distinct_rows = street.distinct().groupBy(*g).agg(F.count(F.lit(1)).alias("_distinct"))
+    # One shuffle of whole rows serves both the repeat count and the conflicting ids.
+    unique_rows = street.distinct()
+    distinct_rows = unique_rows.groupBy(*g).agg(F.count(F.lit(1)).alias("_distinct"))
     conflicting = (
-        street.filter(F.col("crime_id").isNotNull())
-        .distinct()
+        unique_rows.filter(F.col("crime_id").isNotNull())
         .groupBy(*g, "crime_id")
         .agg(F.count(F.lit(1)).alias("_variants"))
         .filter(F.col("_variants") > 1)
