@@ -225,3 +225,22 @@ def multi_step_forecast(spark: SparkSession, raw_dir: str, base: int = forecast.
 def fit_weather_coefficient(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Least-squares forecast coefficient over all consecutive borough-month pairs."""
     return forecast.fit_coefficient(trend_mart(open_warehouse(spark, raw_dir)))
+
+
+def forecast_skill(spark: SparkSession, raw_dir: str, k: float = forecast.DEFAULT_K) -> DataFrame:
+    """Per borough, mean absolute backtest error over all month pairs with the fixed
+    coefficient and with the coefficient fitted by least squares."""
+    fitted = fit_weather_coefficient(spark, raw_dir).first()["k"]
+    fixed = backtest_all_months(spark, raw_dir, k).select("borough", "base_key", F.col("inaccuracy").alias("_fixed"))
+    frames = [fixed]
+    if fitted is not None:
+        frames.append(backtest_all_months(spark, raw_dir, float(fitted)).select(
+            "borough", "base_key", F.col("inaccuracy").alias("_fitted")))
+        both = fixed.join(frames[1], ["borough", "base_key"], "full")
+    else:
+        both = fixed.withColumn("_fitted", F.lit(None).cast("double"))
+    return both.groupBy("borough").agg(
+        F.count("_fixed").alias("pairs"),
+        F.avg(F.abs("_fixed")).alias("mean_abs_error_fixed"),
+        F.avg(F.abs("_fitted")).alias("mean_abs_error_fitted"),
+    ).withColumn("k_fitted", F.lit(fitted).cast("double"))

@@ -169,3 +169,13 @@ def test_hot_id_keeps_one_survivor(spark):
     assert len(rows) == 1
     latest = copies.agg(F.max("published")).first()[0]
     assert rows[0]["published"] == latest
+
+
+def test_forecast_skill_compares_both_coefficients(spark):
+    raw = data_dir(RAW)
+    skill = marts.forecast_skill(spark, raw)
+    rows = skill.collect()
+    assert rows and all(r["pairs"] >= 0 for r in rows)
+    per_pair = marts.backtest_all_months(spark, raw).filter(F.col("inaccuracy").isNotNull()).count()
+    assert sum(r["pairs"] for r in rows) == per_pair
+    assert skill.filter((F.col("mean_abs_error_fixed") < 0) | (F.col("mean_abs_error_fitted") < 0)).count() == 0
