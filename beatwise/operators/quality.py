@@ -115,13 +115,18 @@ def check_primary_keys(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
 
 
 def foreign_key_violations(child: DataFrame, column: str, parent: DataFrame, parent_key: str, relation: str) -> DataFrame:
-    """Non-NULL references with no parent row, with the number of child rows each."""
-    parents = parent.select(F.col(parent_key).alias(column)).distinct()
+    """Non-NULL references with no parent row, with the number of child rows each.
+
+    The anti-join runs first, against the parent keys (broadcast when the parent is a
+    small dimension), so only orphan rows are aggregated.
+    """
+    parents = parent.select(F.col(parent_key).alias(column))
     return (
-        child.filter(F.col(column).isNotNull())
+        child.select(column)
+        .filter(F.col(column).isNotNull())
+        .join(parents, column, "left_anti")
         .groupBy(column)
         .agg(F.count(F.lit(1)).alias("child_rows"))
-        .join(parents, column, "left_anti")
         .select(F.lit(relation).alias("relation"), F.col(column).cast("string").alias("key_value"), "child_rows")
     )
 
