@@ -200,6 +200,15 @@ def near_copies(docs: DataFrame) -> DataFrame:
     )
 
 
+def drop_near_copies(docs: DataFrame) -> DataFrame:
+    """One document of each group of near copies, with all its columns.
+
+    Documents that share an id stay or go together.
+    """
+    kept = near_copies(docs).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
+    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+
+
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups among all documents of ``folder``."""
     return near_copies(table(spark, folder, "documents"))
