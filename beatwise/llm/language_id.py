@@ -110,13 +110,14 @@ def train_languages(docs: DataFrame, per_language: int = SAMPLE) -> LanguageMode
     return LanguageModel(x, [r["lang"] for r in rows])
 
 
-def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def predict_languages(docs: DataFrame, model: LanguageModel, with_text: bool = False) -> DataFrame:
     """Add ``lang_pred`` and ``score`` to documents, read from their whole ``text`` alone.
 
-    Texts that are null, empty or without any letter get ``und`` with score 0.
+    Texts that are null, empty or without any letter get ``und`` with score 0.  The result
+    holds the text only on request.
     """
     found = docs.sparkSession.sparkContext.broadcast(model)
-    schema = docs.drop("text", "lang_pred", "score").schema
+    schema = docs.drop("lang_pred", "score", *([] if with_text else ["text"])).schema
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -125,7 +126,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             columns += [pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.float64())]
             yield pa.RecordBatch.from_arrays(columns, [*schema.names, "lang_pred", "score"])
 
-    return docs.select(*schema.names, "text").mapInArrow(
+    return docs.select(*schema.names, *([] if with_text else ["text"])).mapInArrow(
         predict, type(schema)([*schema.fields]).add("lang_pred", "string").add("score", "double")
     )
 
