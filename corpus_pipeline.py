@@ -19,7 +19,7 @@ from beatwise.llm.staging import staged, table
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a recognisable language: null, empty or without letters."""
-    found = predict_languages(docs, train_languages(docs))
+    found = predict_languages(docs, train_languages(docs), with_text=True)
     return found.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
 
 
@@ -35,7 +35,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents until the sources have their target weights."""
-    copies = mix_sources(docs).where("copies > 0").select(F.col("doc_id").alias("taken_id"), "copies")
+    copies = mix_sources(docs).groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("copies").alias("copies")).where("copies > 0")
     taken = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("taken_id")))
     return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(*docs.columns)
 
