@@ -30,42 +30,58 @@ CAPACITY = 4096
 END_ID = 1
 TOKENIZER = "word_bpe_49k.json"
 #: Characters of distinct words whose ids a Python worker remembers before it starts anew.
-MEMO_CHARS = 8_000_000
-#: The tokenizer does not treat these as white space, but ``str.split`` does.
-SEPARATORS = re.compile("[\x1c-\x1f]")
+MEMO_CHARS = 12_000_000
+#: Texts with these are encoded whole: characters at which only ``str.split`` splits, the one
+#: letter whose lower case depends on its neighbours, and the start of special tokens.
+WHOLE = re.compile("[\x1c-\x1f\u03a3]|<\\|")
+#: Texts whose new words are encoded together, and words per call of the tokenizer.
+TEXTS, WORDS = 500, 20
 
 
 class WordIds:
     """Token ids of texts, remembered per word.
 
-    The vocabulary's words never span white space, so a text's ids are those of its
-    white-space separated words, joined.
+    The vocabulary is in lower case and its words never span white space, so a text's ids are
+    those of its white-space separated words in lower case, joined.
     """
 
     def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already.
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.memo: dict[str, bytes] = {}
         self.chars = 0
 
-    def _ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    def _learn(self, words: list[str]) -> None:
+        if self.chars > MEMO_CHARS:
+            self.memo, self.chars = {}, 0
+        groups = [words[i : i + WORDS] for i in range(0, len(words), WORDS)]
+        for group, found in zip(groups, self.tokenizer.encode_batch([" ".join(g) for g in groups], add_special_tokens=False)):
+            ids = np.array(found.ids, "<u4").tobytes()
+            starts = np.array([start for start, _ in found.offsets])
+            ends = 4 * np.searchsorted(starts, np.cumsum([len(word) + 1 for word in group]) - 1)
+            start = 0
+            for word, end in zip(group, ends.tolist()):
+                self.memo[word] = ids[start:end]
+                start = end
+        self.chars += sum(map(len, words))
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
-        for text in texts:
-            if SEPARATORS.search(text):
-                yield self._ids(text)
-                continue
-            words = text.split()
-            if self.chars > MEMO_CHARS:
-                self.memo, self.chars = {}, 0
-            if new := list(set(words).difference(self.memo)):
-                for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-                    self.memo[word] = np.array(found.ids, "<u4").tobytes()
-                self.chars += sum(map(len, new))
-            yield b"".join(map(self.memo.__getitem__, words))
+        for at in range(0, len(texts), TEXTS):
+            group = texts[at : at + TEXTS]
+            words = [None if WHOLE.search(x) else x.lower().split() for x in group]
+            every = set().union(*filter(None, words))
+            if len(every) and (new := every.difference(self.memo)):
+                self._learn(list(new))
+                if missing := every.difference(self.memo):
+                    self._learn(list(missing))
+            for text, own in zip(group, words):
+                if own is None:
+                    yield np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+                else:
+                    yield b"".join(map(self.memo.__getitem__, own))
 
 
 @cache
@@ -90,7 +106,7 @@ def token_pieces(docs: DataFrame, capacity: int = CAPACITY, tokenizer: str | Non
         task, seen = TaskContext.get().partitionId(), Counter()
         for batch in batches:
             rows = []
-            texts = (x.as_py() or "" for x in batch.column(1))
+            texts = [x or "" for x in batch.column(1).to_pylist()]
             for row, ids in enumerate(encoder.encode(texts)):
                 ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
