@@ -34,8 +34,13 @@ BANDS, ROWS = 32, 4
 #: A cluster is split once it has more than so many shingles and documents a block.
 BLOCK_SHINGLES, BLOCK_DOCS = 16_000, 64
 ANCHORS = 16
-SEPARATORS = str.maketrans(dict.fromkeys("\t\n\v\f\r", " "))
-UPPER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+def split_words(text: str | None) -> list[bytes]:
+    """Words between ASCII white space, with A-Z in lower case, in UTF-8.
+
+    The methods of ``bytes`` treat exactly these characters and leave all others alone.
+    """
+    return (text or "").encode().lower().split()
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -46,7 +51,7 @@ def _mix(x: np.ndarray) -> np.ndarray:
 
 def shingles(text: str | None, size: int = SHINGLE) -> np.ndarray:
     """Sorted distinct shingle hashes; a text with fewer words is one shingle."""
-    words = [w for w in (text or "").translate(SEPARATORS | UPPER).split(" ") if w]
+    words = split_words(text)
     if not words:
         return np.empty(0, np.uint64)
     hashes = pd.util.hash_array(np.array(words, object), categorize=False)
@@ -62,8 +67,8 @@ def signature(found: np.ndarray, coordinates: int = BANDS * ROWS) -> np.ndarray:
     shifts = np.arange(coordinates, dtype=np.uint32)[:, None]
     places = (_mix(found) >> np.uint64(32)).astype(np.uint32)
     lowest = np.full(coordinates, 0xFFFFFFFF, np.uint32)
-    for at in range(0, len(places), 4096):
-        order = (places[at : at + 4096] + shifts) * np.uint32(0x9E3779B1)
+    for at in range(0, len(places), 512):
+        order = (places[at : at + 512] + shifts) * np.uint32(0x9E3779B1)
         order ^= order >> np.uint32(15)
         order *= np.uint32(0x85EBCA77)
         order ^= order >> np.uint32(13)

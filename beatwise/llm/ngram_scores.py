@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatwise.llm.language_id import held_out
-from beatwise.llm.near_dedup import SEPARATORS, UPPER
+from beatwise.llm.near_dedup import split_words
 from beatwise.llm.staging import staged, table
 
 #: Weight of the single-word probability, in occurrences.
@@ -132,8 +132,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         kind = batch.column(0).type
         for doc_id, out, text in zip(*batch.columns):
-            words = (text.as_py() or "").translate(SEPARATORS | UPPER).split(" ")
-            codes.append(np.array([known[w] for w in words if w] + [0], np.int32))
+            codes.append(np.array([known[w] for w in split_words(text.as_py())] + [0], np.int32))
             ids.append(doc_id.as_py())
             held.append(out.as_py())
             tokens += len(codes[-1])
