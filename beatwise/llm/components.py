@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 from beatwise.llm.staging import staged
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node has one centre, centres being their own."""
+    centres = edges.union(edges.select("b", "b")).groupBy("a").agg(F.min("b").alias("low"), F.max("b").alias("high"))
+    return centres.where("low < high").limit(1).count() == 0
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``label``, its component's smallest node, for the edges (``a``, ``b``).
 
@@ -22,12 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = staged(
         edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges"
     )
-    state = None
-    while True:
-        found = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if found == state or found[0] == 0:
-            break
-        state = found
+    while not _are_stars(edges):
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         up = both.join(smallest(both), "a").where("b > a").select(F.col("b").alias("a"), F.least("a", "low").alias("b")).distinct()
         lows = smallest(up)

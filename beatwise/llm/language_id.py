@@ -106,7 +106,7 @@ def train_languages(docs: DataFrame, per_language: int = SAMPLE) -> LanguageMode
 
     rows = sample.select("lang", "text").mapInArrow(vectors, "lang string, x binary").collect()
     rows.sort(key=lambda r: (r["lang"], bytes(r["x"])))
-    x = np.array([np.frombuffer(r["x"], np.float32) for r in rows]).reshape(len(rows), -1)
+    x = np.array([np.frombuffer(r["x"], np.float32) for r in rows]).reshape(len(rows), FEATURES + 1)
     return LanguageModel(x, [r["lang"] for r in rows])
 
 

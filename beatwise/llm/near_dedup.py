@@ -164,7 +164,7 @@ def _confirmed(sets: DataFrame) -> DataFrame:
     main = split.groupBy("cluster", "label").count().groupBy("cluster").agg(F.max_by("label", "count").alias("main"))
     visitors = split.join(main, "cluster").where("label != main").drop("main").withColumn("block", elsewhere)
     more = _links(split.withColumn("visits", F.lit(False)).unionByName(visitors.withColumn("visits", F.lit(True))))
-    return links.union(more)
+    return part.select(F.col("node").alias("a"), F.col("label").alias("b")).union(more)
 
 
 def near_copies(docs: DataFrame) -> DataFrame:

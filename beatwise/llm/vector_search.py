@@ -35,7 +35,7 @@ def whole_vectors(vectors: DataFrame, wanted: Column) -> DataFrame:
 
 def _matrix(column: pa.ChunkedArray | pa.Array, width: int) -> np.ndarray:
     """Rows of a list column as a matrix; shorter vectors are filled up with zeros."""
-    out = np.zeros((len(column), width))
+    out = np.zeros((len(column), int(width)))
     for row, x in zip(out, column):
         values = x.values.to_numpy(zero_copy_only=False)
         row[: len(values)] = values
@@ -44,6 +44,8 @@ def _matrix(column: pa.ChunkedArray | pa.Array, width: int) -> np.ndarray:
 
 def choose_pivots(sample: np.ndarray, count: int = PIVOTS, passes: int = 5) -> np.ndarray:
     """Cluster centres of a sample."""
+    if not len(sample):
+        return np.zeros((1, sample.shape[1]))
     pivots = sample[:count].copy()
     for _ in range(passes):
         nearest = _distances(sample, pivots).argmin(1)

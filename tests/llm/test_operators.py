@@ -1,0 +1,197 @@
+"""Corpus jobs against brute-force versions, on small rows that include odd ones."""
+
+import os
+import re
+import zlib
+from collections import Counter, defaultdict
+from math import log10
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from beatwise.llm import exact_dedup, language_id, mixing, near_dedup, ngram_scores, packing, personal_data, url_filter, vector_search, warc
+
+WORDS = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron pi rho sigma tau".split()
+SCHEMA = "doc_id long, text string, lang string, source string, row string, label string"
+
+
+def words(seed, n):
+    return list(np.random.default_rng(seed).choice(WORDS, n))
+
+
+@pytest.fixture(scope="module")
+def rows():
+    base = words(0, 200)
+    found = [(i, " ".join(words(i, 5 + 7 * i)), "en", f"s{i % 3}") for i in range(40)]
+    found += [(100 + i, " ".join(base[: 200 - i]), "en", "s0") for i in range(0, 60, 3)]
+    found += [(200, None, None, None), (201, "", "en", "s1"), (202, " \t\n", None, "s1"), (203, "one", "en", ""), (204, "ONE ", "en", "s2")]
+    found += [(205, " ".join(words(9, 9000)), "en", "s0"), (206, "12 34", "en", "s0"), (39, found[39][1], "en", "s0"), (None, "no id", "en", "s1")]
+    return found
+
+
+@pytest.fixture(scope="module")
+def docs(spark, rows):
+    return spark.createDataFrame([(*r, "x", "y") for r in rows], SCHEMA).repartition(5)
+
+
+@pytest.fixture(scope="module")
+def empty(spark):
+    return spark.createDataFrame([], SCHEMA)
+
+
+def test_packing_keeps_every_token(docs, rows):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER))
+    found = packing.pack_documents(docs).toPandas()
+    expected = []
+    for doc_id, text, *_ in rows:
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
+        for piece, at in enumerate(range(0, len(ids), 4096)):
+            part = ids[at : at + 4096]
+            expected.append((-1 if doc_id is None else doc_id, piece, at, len(part), zlib.crc32(np.array(part, "<u4").tobytes())))
+    columns = ["doc_id", "piece", "start", "length", "ids_crc32"]
+    assert sorted(expected) == sorted(map(tuple, found[columns].fillna(-1).astype(int).values.tolist()))
+    for _, sequence in found.sort_values("offset").groupby("sequence_id"):
+        assert list(sequence.offset) == [0, *np.cumsum(sequence.length)[:-1]]
+        assert sequence.length.sum() <= 4096
+    assert found.sequence_id.nunique() == -(-found.length.sum() // 4096)
+
+
+def test_plan_fills_gaps_with_up_to_three_lengths():
+    plans = packing.plan_sequences({70: 3, 10: 9, 60: 1, 25: 1, 15: 1}, 100)
+    assert sum(n for n, _ in plans) == 4
+    used = Counter()
+    for n, content in plans:
+        assert sum(length * each for length, each in content.items()) <= 100
+        used.update({length: n * each for length, each in content.items()})
+    assert used == {70: 3, 10: 9, 60: 1, 25: 1, 15: 1}
+
+
+def test_exact_copies(docs, rows):
+    groups = defaultdict(list)
+    for doc_id, text, *_ in rows:
+        groups[re.sub(r"[ \t-\r]", "", text or "")].append((-len(text or ""), doc_id is None, doc_id or 0, doc_id))
+    found = exact_dedup.find_copies(docs, fan_in=2).collect()
+    assert len(found) == len(rows)
+    assert sum(r["kept"] for r in found) == len(groups)
+    expected = {(x[3], min(g)[3], len(g)) for g in groups.values() for x in g}
+    assert {(r["doc_id"], r["keep_id"], r["group_size"]) for r in found} == expected
+    assert exact_dedup.drop_copies(docs).count() == len(groups)
+
+
+def test_near_copies_match_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 600)
+    monkeypatch.setattr(near_dedup, "BLOCK_DOCS", 4)
+    base, rng = words(1, 150), np.random.default_rng(2)
+    texts = {i: " ".join(w if rng.random() > i % 12 / 150 else "changed" for w in base) for i in range(90)}
+    texts |= {200: None, 201: "", 202: "two words", 203: "Two  words", 204: " ".join(words(5, 80))}
+    sets = {i: near_dedup.shingles(x) for i, x in texts.items()}
+    part = {i: i for i in texts}
+    for i in texts:
+        for j in texts:
+            common = len(np.intersect1d(sets[i], sets[j]))
+            if i < j and common and 100 * common >= 75 * (len(sets[i]) + len(sets[j]) - common) and part[i] != part[j]:
+                low, high = sorted((part[i], part[j]))
+                part = {k: low if v == high else v for k, v in part.items()}
+    found = near_dedup.near_copies(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == part
+    assert all(r["kept"] == (r["doc_id"] == r["component_id"]) and r["n_shingles"] == len(sets[r["doc_id"]]) for r in found)
+
+
+def test_mix_meets_targets_and_repeats(docs):
+    found = mixing.mix_sources(docs).toPandas().sort_values(["doc_id", "size"], ignore_index=True)
+    again = mixing.mix_sources(docs.repartition(2)).toPandas().sort_values(["doc_id", "size"], ignore_index=True)
+    assert found.taken.tolist() == again.taken.tolist()
+    assert (found.taken <= 3 * found["size"]).all()
+    assert mixing.share_targets([("a", 10), ("b", 100), (None, 0)]) == {None: 0.0, "a": 30.0, "b": 80.0}
+
+
+def test_languages(spark):
+    english, german = "the cat and the dog with this thing", "der Hund und die Katze mit dem Ding"
+    train = [(i, " ".join(np.random.default_rng(i).permutation(t.split())), lang) for i, (t, lang) in enumerate([(english, "en"), (german, "de")] * 20)]
+    model = language_id.train_languages(spark.createDataFrame(train, "doc_id long, text string, lang string"))
+    rows = [(1, "the dog and this", "x"), (2, "die Katze und der", "x"), (3, None, "x"), (4, "12 !", "x"), (5, "", "x")]
+    found = language_id.predict_languages(spark.createDataFrame(rows, "doc_id long, text string, lang_pred string"), model)
+    assert {r["doc_id"]: r["lang_pred"] for r in found.collect()} == {1: "en", 2: "de", 3: "und", 4: "und", 5: "und"}
+
+
+def test_personal_data_rules():
+    # The values are made up for the test.
+    text = "ä a.b@mail.example.com, x@nodot 10.0.0.256, 1.2.3.4, 4111 1111 1111 1111, +1 (555) 010-9999, " + "7" * 5000
+    email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+    assert list(personal_data.find_emails(text)) == [m.span() for m in email.finditer(text)]
+    found = [(kind, text[s:e]) for kind, s, e in personal_data.base_spans(text)]
+    assert found == [("email", "a.b@mail.example.com"), ("ip", "1.2.3.4"), ("card", "4111 1111 1111 1111"), ("phone", "+1 (555) 010-9999")]
+
+
+def test_classifier_accepts_spans_that_labelers_agree_on():
+    found = personal_data.train_classifier([("phone", "yyy-", 50), ("phone", "yy--", 50), ("phone", "-yy-", 5), ("phone", "-nnn", 20)])
+    assert found["phone", "yyy-"] > 0.5 > found["phone", "-nnn"]
+
+
+def test_url_parts_and_rules(spark):
+    urls = ["https://A.Example.com/en/x?q", "http://www.example.com/en/", "https://x.net/fr/1#a", "nothing", None, "ftp://notexample.com", "a://b.co.uk/x"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = {r["page_id"]: r for r in url_filter.judge_urls(pages, spark.createDataFrame([(4, 1)], "page_id long, bad int")).collect()}
+    assert [found[i]["host"] for i in range(7)] == ["a.example.com", "www.example.com", "x.net", "", "", "notexample.com", "b.co.uk"]
+    assert [found[i]["rule"] for i in range(7)] == ["example.com/en/", "www.example.com/en/", "net/fr/", None, None, None, None]
+    assert [found[i]["verdict"] for i in range(3)] == ["block", "allow", "block"]
+
+
+def test_archives_round_trip(spark, tmp_path):
+    page = "<p>ü\r\n\r\nWARC/1.1\r\n" * 20
+    rows = [(3, "http://a/\r\nx", page), (1, None, page), (2, "u", "short"), (4, "u", "short"), (5, "u", None)]
+    found = warc.archive_pages(spark.createDataFrame(rows, "page_id long, url string, html string"), f"{tmp_path}/warc").collect()
+    size = len(page.encode())
+    assert {(r["page_id"], r["payload_bytes"], r["record_type"], r["refers_to"]) for r in found} == {
+        (1, size, "response", None), (3, size, "revisit", 1), (2, 5, "response", None), (4, 5, "response", None), (5, 0, "response", None)
+    }
+
+
+def test_scores_match_direct_counts(spark):
+    rows = [(i, " ".join(words(i, 30)).upper() if i % 5 else None, i % 4 == 0) for i in range(40)]
+    tokens = {i: [*(t or "").lower().split(), None] for i, t, _ in rows}
+    single, pair = Counter(), Counter()
+    for i, _, held in rows:
+        if not held:
+            single.update(tokens[i])
+            pair.update(zip([None, *tokens[i]], tokens[i]))
+    total, distinct = single.total(), len(single)
+    p = {w: (single[w] + 1) / (total + distinct + 1) for w in [*WORDS, None]}
+    found = ngram_scores.score_texts(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")).collect()
+    for r in found:
+        own = tokens[r["doc_id"]]
+        assert r["base_score"] == pytest.approx(sum(log10(p[w]) for w in own))
+        expected = sum(log10((pair[v, w] + ngram_scores.WEIGHT * p[w]) / (single[v] + ngram_scores.WEIGHT)) for v, w in zip([None, *own], own))
+        assert r["score"] == pytest.approx(expected, abs=1e-3)
+        assert (r["n_tokens"], r["train_tokens"]) == (len(own), total)
+    assert len(found) == len(rows)
+
+
+def test_search_matches_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "BLOCK", 16)
+    x = np.random.default_rng(0).normal(size=(300, 8)).round(2)
+    x[50:60] = x[0]
+    rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(900, None), (950, [None] * 8), (1000, [float("nan")] * 8)]
+    found = vector_search.top_products(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 50 == 0)
+    whole, expected = np.floor(256 * x), set()
+    for i in range(0, 300, 50):
+        scores = whole @ whole[i]
+        best = sorted((-s, j) for j, s in enumerate(scores) if j != i)[:5]
+        expected |= {(i, k + 1, j, int(-s)) for k, (s, j) in enumerate(best)}
+    assert {tuple(r) for r in found.collect()} == expected
+
+
+def test_empty_tables(spark, empty):
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    assert packing.pack_documents(empty).count() == 0
+    assert exact_dedup.find_copies(empty).count() == 0
+    assert near_dedup.near_copies(empty).count() == 0
+    assert mixing.mix_sources(empty).count() == 0
+    assert personal_data.find_personal_data(empty).count() == 0
+    assert ngram_scores.score_texts(empty.withColumn("held_out", F.lit(False))).count() == 0
+    assert language_id.predict_languages(empty, language_id.train_languages(empty)).count() == 0
+    assert url_filter.judge_urls(pages, spark.createDataFrame([], "page_id long, bad int")).count() == 0
+    assert vector_search.top_products(spark.createDataFrame([], "vec_id long, embedding array<float>"), F.lit(True)).count() == 0
