@@ -45,7 +45,7 @@ def dense_cells(cells: DataFrame, density_factor: float) -> DataFrame:
     return cells.join(mean, "year").filter(F.col("incidents") >= F.lit(density_factor) * F.col("_mean")).drop("_mean")
 
 
-def connected_cells(dense: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_cells(dense: DataFrame) -> DataFrame:
     """Label every dense cell with the smallest cell id of its connected cluster."""
     cells = dense.select("year", "cx", "cy", _cell_id(F.col("cx"), F.col("cy")).alias("cell"))
     offsets = F.explode(F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in NEIGHBOURS]))
@@ -56,7 +56,7 @@ def connected_cells(dense: DataFrame, max_rounds: int = 200) -> DataFrame:
         "year", "cell", "other"
     ).checkpoint()
     labels = cells.select("year", "cell", F.col("cell").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         proposed = edges.join(labels.select("year", F.col("cell").alias("other"), F.col("label").alias("nl")), ["year", "other"]).groupBy(
             "year", "cell"
         ).agg(F.min("nl").alias("new_label"))

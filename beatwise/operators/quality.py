@@ -288,13 +288,16 @@ def late_arrivals(street: DataFrame, late_after_months: int = 2) -> DataFrame:
 
 
 def _late_micros(street: DataFrame) -> F.Column:
-    next_month = F.add_months(F.to_date(F.concat(F.col("month"), F.lit("-01")), "yyyy-MM-dd"), 1)
+    next_month = F.add_months(F.try_to_date(F.concat(F.col("month"), F.lit("-01")), "yyyy-MM-dd"), 1)
     return F.unix_micros("published") - F.unix_date(next_month).cast("long") * F.lit(86_400_000_000)
 
 
 def late_rows(street: DataFrame, allowed_days: int = 92) -> DataFrame:
-    """Raw rows published more than ``allowed_days`` after the first day of the next month."""
-    next_month = F.add_months(F.to_date(F.concat(F.col("month"), F.lit("-01")), "yyyy-MM-dd"), 1)
+    """Raw rows published more than ``allowed_days`` after the first day of the next month.
+
+    Rows whose month cannot be read are never late; staging rejects them with a reason.
+    """
+    next_month = F.add_months(F.try_to_date(F.concat(F.col("month"), F.lit("-01")), "yyyy-MM-dd"), 1)
     days_late = utc_days("published") - F.unix_date(next_month)
     return (
         street.withColumn("_late_micros", _late_micros(street))

@@ -14,7 +14,8 @@ from beatwise.operators import categories, loading, quality
 from beatwise.operators.cleaning import CLEAN_STREET_COLUMNS
 from beatwise.plans.warehouse import PRIMARY_KEYS, Warehouse, open_warehouse
 from beatwise.sources.raw import RAW_TABLES, RawTables
-from beatwise.sources.staging import STAGED_OUTCOME_COLUMNS, STAGED_STREET_COLUMNS
+from beatwise.sources.staging import STAGED_OUTCOME_COLUMNS, STAGED_STREET_COLUMNS, malformed_month_count
+from beatwise.sources.storage import new_run_folder, write_table
 
 
 def stage_street_feed(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -28,8 +29,13 @@ def street_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def stage_outcome_feed(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Every outcome row with its parsed month key and validity flag."""
-    return open_warehouse(spark, raw_dir).staged_outcomes.select(*STAGED_OUTCOME_COLUMNS)
+    """Every outcome row with its parsed month key and validity flag.
+
+    Also writes how many rows have no valid month.
+    """
+    staged = open_warehouse(spark, raw_dir).staged_outcomes
+    write_table(malformed_month_count(staged), f"{new_run_folder(spark, 'malformed-months')}/outcomes")
+    return staged.select(*STAGED_OUTCOME_COLUMNS)
 
 
 def clean_street_incidents(spark: SparkSession, raw_dir: str) -> DataFrame:

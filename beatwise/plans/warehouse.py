@@ -8,7 +8,6 @@ after a stop part-way, leaves the same tables and never appends twice.
 
 from __future__ import annotations
 
-import os
 import threading
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 from beatwise.functions.frames import run_concurrently
 from beatwise.operators import cleaning, dimensions, loading
 from beatwise.operators.quality import primary_key_violations
-from beatwise.sources.raw import RawTables
+from beatwise.sources.raw import RAW_TABLES, RawTables
 from beatwise.sources.staging import stage_outcomes, stage_street
 from beatwise.sources.storage import new_run_folder, write_table
 
@@ -243,9 +242,16 @@ _OPEN: dict[tuple, Warehouse] = {}
 _OPEN_LOCK = threading.Lock()
 
 
+def input_state(spark: SparkSession, raw_dir: str) -> tuple:
+    """A fingerprint of the extracts' files, by name, size and time, without reading them."""
+    paths = [f"{raw_dir.rstrip('/')}/{name}.parquet" for name in RAW_TABLES]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    return tuple(files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
+
+
 def open_warehouse(spark: SparkSession, raw_dir: str, settings: WarehouseSettings = WarehouseSettings()) -> Warehouse:
-    """The session's warehouse for ``raw_dir``, loaded on first use under the shared root."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(raw_dir), settings)
+    """The session's warehouse for ``raw_dir``, loaded again whenever the extracts change."""
+    key = (spark.sparkContext.applicationId, raw_dir.rstrip("/"), input_state(spark, raw_dir), settings)
     with _OPEN_LOCK:
         if key not in _OPEN:
             _OPEN[key] = build_warehouse(spark, raw_dir, new_run_folder(spark, "warehouse"), settings)

@@ -8,7 +8,6 @@ survive the loss of any executor.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -72,17 +71,14 @@ def append_table(df: DataFrame, path: str, schema: T.StructType) -> None:
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a table; with a schema, a missing folder reads as an empty table."""
-    if schema is not None and not _exists(path):
+    if schema is None:
+        return spark.read.parquet(path)
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(path)
-
-
-def _exists(path: str) -> bool:
-    if "://" in path and not path.startswith("file://"):
-        # Remote stores are probed by reading; an absent folder raises.
-        return True
-    return os.path.isdir(path.removeprefix("file://"))
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
