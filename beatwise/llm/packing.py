@@ -11,7 +11,7 @@ the pieces of equal length.
 from __future__ import annotations
 
 import os
-import re
+import struct
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -19,6 +19,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,11 +32,13 @@ END_ID = 1
 TOKENIZER = "word_bpe_49k.json"
 #: Characters of distinct words whose ids a Python worker remembers before it starts anew.
 MEMO_CHARS = 12_000_000
-#: Texts with these are encoded whole: characters at which only ``str.split`` splits, the one
-#: letter whose lower case depends on its neighbours, and the start of special tokens.
-WHOLE = re.compile("[\x1c-\x1f\u03a3]|<\\|")
-#: Texts whose new words are encoded together, and words per call of the tokenizer.
-TEXTS, WORDS = 500, 20
+#: Put between words that are encoded together; always a token of its own.
+MARK = "\x7f"
+#: Texts with these are encoded whole: the mark, characters at which only ``str.split`` splits, the
+#: one letter whose lower case depends on its neighbours, and the start of special tokens.
+WHOLE = (MARK, "\x1c", "\x1d", "\x1e", "\x1f", "\u03a3", "<|")
+#: Characters of texts whose words are looked up together, and words per call of the tokenizer.
+GROUP_CHARS, WORDS = 6_000_000, 20
 
 
 class WordIds:
@@ -50,38 +53,63 @@ class WordIds:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        (self.mark,) = self.tokenizer.encode(MARK, add_special_tokens=False).ids
         self.memo: dict[str, bytes] = {}
         self.chars = 0
 
     def _learn(self, words: list[str]) -> None:
-        if self.chars > MEMO_CHARS:
-            self.memo, self.chars = {}, 0
-        groups = [words[i : i + WORDS] for i in range(0, len(words), WORDS)]
-        for group, found in zip(groups, self.tokenizer.encode_batch([" ".join(g) for g in groups], add_special_tokens=False)):
-            ids = np.array(found.ids, "<u4").tobytes()
-            starts = np.array([start for start, _ in found.offsets])
-            ends = 4 * np.searchsorted(starts, np.cumsum([len(word) + 1 for word in group]) - 1)
-            start = 0
-            for word, end in zip(group, ends.tolist()):
+        new = [word for word in words if word not in self.memo]
+        if new and self.chars > MEMO_CHARS:
+            self.memo, self.chars, new = {}, 0, words
+        self.chars += sum(map(len, new))
+        mixed = []
+        for word in new:
+            if word.isascii() and word.isalpha():
+                # The tokenizer would pass such a word to its model as it is.
+                ids = [token.id for token in self.tokenizer.model.tokenize(word)]
+                self.memo[word] = struct.pack(f"<{len(ids)}I", *ids)
+            else:
+                mixed.append(word)
+        groups = [mixed[i : i + WORDS] for i in range(0, len(mixed), WORDS)]
+        lines = [f" {MARK} ".join(group) for group in groups]
+        for group, found in zip(groups, self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)):
+            ids = np.array(found.ids, "<u4")
+            ends, ids, start = 4 * np.flatnonzero(ids == self.mark), ids.tobytes(), 0
+            for word, end in zip(group, [*ends.tolist(), len(ids)]):
                 self.memo[word] = ids[start:end]
-                start = end
-        self.chars += sum(map(len, words))
+                start = end + 4
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
-        for at in range(0, len(texts), TEXTS):
-            group = texts[at : at + TEXTS]
-            words = [None if WHOLE.search(x) else x.lower().split() for x in group]
-            every = set().union(*filter(None, words))
-            if len(every) and (new := every.difference(self.memo)):
-                self._learn(list(new))
-                if missing := every.difference(self.memo):
-                    self._learn(list(missing))
-            for text, own in zip(group, words):
-                if own is None:
-                    yield np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-                else:
-                    yield b"".join(map(self.memo.__getitem__, own))
+        group, chars = [], 0
+        for text in texts:
+            group.append(text)
+            chars += len(text)
+            if chars >= GROUP_CHARS:
+                yield from self._encode_group(group)
+                group, chars = [], 0
+        yield from self._encode_group(group)
+
+    def _encode_group(self, group: list[str]) -> Iterator[bytes]:
+        whole = [any(mark in text for mark in WHOLE) for text in group]
+        lower = pa.array(["" if odd else text.lower() for odd, text in zip(whole, group)], pa.large_string())
+        words = pc.utf8_split_whitespace(lower)
+        coded = words.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        self._learn(distinct)
+        found = [self.memo[word] for word in distinct]
+        known = np.frombuffer(b"".join(found), "<u4")
+        size = np.array([len(ids) // 4 for ids in found], np.int64)
+        codes = coded.indices.to_numpy()
+        length = size[codes]
+        ends = np.append(0, length.cumsum())
+        ids = known[np.repeat((size.cumsum() - size)[codes] - ends[:-1], length) + np.arange(ends[-1])]
+        cuts = ends[words.offsets.to_numpy()]
+        for odd, text, start, end in zip(whole, group, cuts, cuts[1:]):
+            if odd:
+                yield np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+            else:
+                yield ids[start:end].tobytes()
 
 
 @cache
