@@ -27,6 +27,8 @@ FAMILIES = {
 UNKNOWN = "und"
 #: Labelled documents per language that the machines are trained on.
 SAMPLE = 400
+#: Groups of input partitions in which the sample's ids are drawn first.
+PARTITION_GROUPS = 64
 FEATURES = 4096
 LETTER = re.compile(r"[^\W\d_]")
 
@@ -92,11 +94,16 @@ class LanguageModel:
 def train_languages(docs: DataFrame, per_language: int = SAMPLE) -> LanguageModel:
     """Train on at most ``per_language`` documents of each value of ``lang``, drawn by id.
 
-    Executors turn texts into features; the driver gets only those of the sample.
+    Executors turn texts into features; the driver gets only those of the sample.  Ids are
+    first drawn within groups of input partitions, so no task ranks a whole language.
     """
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    def drawn(rows: DataFrame, *groups: str) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*groups).orderBy(F.xxhash64("doc_id"), "doc_id"))
+        return rows.withColumn("rank", rank).where(F.col("rank") <= per_language).drop("rank")
+
     labelled = docs.where("lang is not null and text is not null")
-    chosen = labelled.select("doc_id", "lang").withColumn("rank", rank).where(F.col("rank") <= per_language)
+    parts = labelled.select("doc_id", "lang", (F.spark_partition_id() % PARTITION_GROUPS).alias("part"))
+    chosen = drawn(drawn(parts, "lang", "part"), "lang")
     sample = labelled.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id", "left_semi")
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
