@@ -19,6 +19,8 @@ CLEAN_STREET_COLUMNS = (
     "published",
 )
 
+CLEAN_OUTCOME_COLUMNS = ("source", "crime_id", "month_key", "outcome_type")
+
 # Rows of one group of identical anti-social behaviour rows handled by one task.
 ID_CHUNK_ROWS = 100_000
 
@@ -120,11 +122,15 @@ def clean_outcomes(staged_outcomes: DataFrame) -> DataFrame:
 
     The survivor has the largest ``month_key``; updates without a valid month rank
     below every valid one; ties go to the smallest normalised label, then the smallest
-    raw label.  The label is returned trimmed, in its raw case.
+    raw label.  The label is returned trimmed, in its raw case; ``raw_outcome_type`` keeps
+    it as it came, so that updates merged later break ties in the same way.
     """
     w = Window.partitionBy("source", "crime_id").orderBy(*outcome_order())
     return (
         staged_outcomes.withColumn("_rank", F.row_number().over(w))
         .filter(F.col("_rank") == 1)
-        .select("source", "crime_id", "month_key", F.trim("outcome_type").alias("outcome_type"))
+        .select(
+            "source", "crime_id", "month_key", F.trim("outcome_type").alias("outcome_type"),
+            F.col("outcome_type").alias("raw_outcome_type"),
+        )
     )

@@ -114,30 +114,33 @@ def check_primary_keys(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     return _union([primary_key_violations(df, key, name) for name, (df, key) in tables.items()])
 
 
-def foreign_key_violations(child: DataFrame, column: str, parent: DataFrame, parent_key: str, relation: str) -> DataFrame:
-    """Non-NULL references with no parent row, with the number of child rows each.
+def foreign_key_violations(child: DataFrame, references: Sequence[tuple[str, str, DataFrame, str]]) -> DataFrame:
+    """Non-NULL references of one table with no parent row, with the number of child rows each.
 
-    The anti-join runs first, against the parent keys (broadcast when the parent is a
-    small dimension), so only orphan rows are aggregated.
+    ``references`` holds ``(relation, column, parent, parent key)``.  All are looked up in one
+    pass over the child, and only orphans are aggregated.
     """
-    parents = parent.select(F.col(parent_key).alias(column))
+    found = child.select(*dict.fromkeys(column for _, column, _, _ in references))
+    orphans = []
+    for i, (relation, column, parent, key) in enumerate(references):
+        parents = parent.select(F.col(key).alias(column)).distinct().withColumn(f"_found{i}", F.lit(True))
+        found = found.join(parents, column, "left")
+        orphan = F.struct(F.lit(relation).alias("relation"), F.col(column).cast("string").alias("key_value"))
+        orphans.append(F.when(F.col(column).isNotNull() & F.col(f"_found{i}").isNull(), orphan))
     return (
-        child.select(column)
-        .filter(F.col(column).isNotNull())
-        .join(parents, column, "left_anti")
-        .groupBy(column)
+        found.select(F.inline(F.array_compact(F.array(*orphans))))
+        .groupBy("relation", "key_value")
         .agg(F.count(F.lit(1)).alias("child_rows"))
-        .select(F.lit(relation).alias("relation"), F.col(column).cast("string").alias("key_value"), "child_rows")
     )
 
 
-def check_foreign_keys(relations: Sequence[tuple[str, DataFrame, str, DataFrame, str]]) -> DataFrame:
-    """Orphan references of several relations ``(relation, child, column, parent, key)``."""
-    return _union([foreign_key_violations(c, col, p, k, rel) for rel, c, col, p, k in relations])
+def check_foreign_keys(tables: Sequence[tuple[DataFrame, Sequence[tuple[str, str, DataFrame, str]]]]) -> DataFrame:
+    """Orphan references of several tables, each given with its references."""
+    return _union([foreign_key_violations(child, references) for child, references in tables])
 
 
 def check_columns(tables: dict[str, DataFrame], rules: Sequence[tuple[str, str, str, tuple]]) -> DataFrame:
-    """Count violations of column rules, one row per rule even when it has none.
+    """Count violations of column rules, one row per rule even when it has none, one scan per table.
 
     A rule is ``(table, column, kind, args)``: ``not_null``; ``width`` with
     ``(max_chars,)`` counted after removing trailing blanks; ``range`` with ``(lo, hi)``.
@@ -159,15 +162,16 @@ def check_columns(tables: dict[str, DataFrame], rules: Sequence[tuple[str, str,
                 raise ValueError(f"unknown rule {kind}")
             aggs.append(F.count_if(F.coalesce(bad, F.lit(False))).alias(f"r{i}"))
         counts = df.agg(*aggs)
-        for i, (_, column, kind, _) in enumerate(mine):
-            frames.append(
-                counts.select(
-                    F.lit(table).alias("table_name"),
-                    F.lit(column).alias("column_name"),
-                    F.lit(kind).alias("rule"),
-                    F.col(f"r{i}").cast("long").alias("violations"),
-                )
+        rows = [
+            F.struct(
+                F.lit(table).alias("table_name"),
+                F.lit(column).alias("column_name"),
+                F.lit(kind).alias("rule"),
+                F.col(f"r{i}").cast("long").alias("violations"),
             )
+            for i, (_, column, kind, _) in enumerate(mine)
+        ]
+        frames.append(counts.select(F.inline(F.array(*rows))))
     return _union(frames)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatwise.operators import categories, loading, quality
-from beatwise.operators.cleaning import CLEAN_STREET_COLUMNS
+from beatwise.operators.cleaning import CLEAN_OUTCOME_COLUMNS, CLEAN_STREET_COLUMNS
 from beatwise.plans.warehouse import PRIMARY_KEYS, Warehouse, open_warehouse
 from beatwise.sources.raw import RAW_TABLES, RawTables
 from beatwise.sources.staging import STAGED_OUTCOME_COLUMNS, STAGED_STREET_COLUMNS, malformed_month_count
@@ -45,7 +45,7 @@ def clean_street_incidents(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def clean_outcomes(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Each force and incident id's latest outcome."""
-    return open_warehouse(spark, raw_dir).clean_outcomes
+    return open_warehouse(spark, raw_dir).clean_outcomes.select(*CLEAN_OUTCOME_COLUMNS)
 
 
 def build_dim_borough(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -189,20 +189,23 @@ def check_foreign_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
     """References without a parent row, for the warehouse's declared relations."""
     wh = open_warehouse(spark, raw_dir)
     b, dc, fc = wh.dim_borough, wh.dim_crime, wh.fact_crime
-    relations = [
-        ("dim_geog.borough_id", wh.dim_geog, "borough_id", b, "borough_id"),
-        ("dim_population.borough_id", wh.dim_population, "borough_id", b, "borough_id"),
-        ("dim_weather.date_key", wh.dim_weather, "date_key", wh.dim_date, "date_key"),
-        ("dim_crime.crime_type_id", dc, "crime_type_id", wh.dict_crime_type, "crime_type_id"),
-        ("dim_crime.first_outcome_id", dc, "first_outcome_id", wh.dict_first_outcome, "first_outcome_id"),
-        ("dim_crime.final_outcome_id", dc, "final_outcome_id", wh.dict_final_outcome, "final_outcome_id"),
-        ("fact_crime.crime_id", fc, "crime_id", dc, "crime_id"),
-        ("fact_crime.crime_date", fc, "crime_date", wh.dim_date, "date_key"),
-        ("fact_crime.lsoa_code", fc, "lsoa_code", wh.dim_geog, "lsoa_code"),
-        ("fact_crime.weather_id", fc, "weather_id", wh.dim_weather, "weather_id"),
-        ("fact_crime.pop_id", fc, "pop_id", wh.dim_population, "pop_id"),
-    ]
-    return quality.check_foreign_keys(relations)
+    return quality.check_foreign_keys([
+        (wh.dim_geog, [("dim_geog.borough_id", "borough_id", b, "borough_id")]),
+        (wh.dim_population, [("dim_population.borough_id", "borough_id", b, "borough_id")]),
+        (wh.dim_weather, [("dim_weather.date_key", "date_key", wh.dim_date, "date_key")]),
+        (dc, [
+            ("dim_crime.crime_type_id", "crime_type_id", wh.dict_crime_type, "crime_type_id"),
+            ("dim_crime.first_outcome_id", "first_outcome_id", wh.dict_first_outcome, "first_outcome_id"),
+            ("dim_crime.final_outcome_id", "final_outcome_id", wh.dict_final_outcome, "final_outcome_id"),
+        ]),
+        (fc, [
+            ("fact_crime.crime_date", "crime_date", wh.dim_date, "date_key"),
+            ("fact_crime.lsoa_code", "lsoa_code", wh.dim_geog, "lsoa_code"),
+            ("fact_crime.weather_id", "weather_id", wh.dim_weather, "weather_id"),
+            ("fact_crime.pop_id", "pop_id", wh.dim_population, "pop_id"),
+            ("fact_crime.crime_id", "crime_id", dc, "crime_id"),
+        ]),
+    ])
 
 
 # Declared column rules of the warehouse: (table, column, rule, arguments).

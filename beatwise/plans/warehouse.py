@@ -228,12 +228,11 @@ def build_warehouse(
 
     encoded = put(loading.encode_incidents(clean, outs, types, firsts, finals), "incidents_all")()
     kept = encoded.join(shared, "crime_id", "left_anti")
-    located = loading.locate_incidents(kept, geog, dates, borough)
+    located = put(loading.locate_incidents(kept, geog, dates, borough), "incident_facts", "crime_date")()
     run_concurrently({
         "quarantine_ids": put(loading.dim_crime(encoded.join(shared, "crime_id", "left_semi")), "quarantine_ids"),
-        "dim_crime": put(loading.dim_crime(kept), "dim_crime"),
-        "incident_facts": put(located, "incident_facts", "crime_date"),
-        "fact_crime": put(loading.fact_crime(located), "fact_crime", "crime_date"),
+        "dim_crime": put(loading.dim_crime(kept), "dim_crime", audited=True),
+        "fact_crime": put(loading.fact_crime(located), "fact_crime", "crime_date", audited=True),
     })
     return wh
 

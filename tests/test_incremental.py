@@ -1,5 +1,6 @@
 """Incremental and per-force loads equal a full load over the same rows."""
 
+from pyspark.sql import functions as F
 
 from beatwise.plans import incremental
 from beatwise.plans.warehouse import open_warehouse
@@ -61,4 +62,5 @@ def test_append_each_force_then_reload_appends_nothing(spark, tmp_path):
     shared = wh.shared_ids.count()
     assert dim.count() == wh.dim_crime.count() + shared
     assert dim.groupBy("crime_id").count().filter("count > 1").count() == 0
-    assert spark.read.parquet(f"{target}/quarantine").count() == shared
+    reloaded = wh.incidents_all.where(F.col("source") == sources[0]).count()
+    assert spark.read.parquet(f"{target}/quarantine").count() == shared + reloaded

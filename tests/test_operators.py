@@ -45,7 +45,7 @@ def test_max_length_ignores_trailing_blanks(spark):
 def test_foreign_key_ignores_null_references(spark):
     child = spark.createDataFrame([(1,), (2,), (None,)], "k int")
     parent = spark.createDataFrame([(1,)], "k int")
-    rows = quality.foreign_key_violations(child, "k", parent, "k", "child.k").collect()
+    rows = quality.foreign_key_violations(child, [("child.k", "k", parent, "k")]).collect()
     assert [(r["key_value"], r["child_rows"]) for r in rows] == [("2", 1)]
 
 
