@@ -14,7 +14,7 @@ import os
 import struct
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cache
 
 import numpy as np
@@ -30,8 +30,8 @@ from beatwise.llm.staging import staged, table
 CAPACITY = 4096
 END_ID = 1
 TOKENIZER = "word_bpe_49k.json"
-#: Characters of distinct words whose ids a Python worker remembers before it starts anew.
-MEMO_CHARS = 12_000_000
+#: Bytes of distinct words whose ids a Python worker remembers before it starts anew.
+MEMO_BYTES = 24_000_000
 #: Put between words that are encoded together; always a token of its own.
 MARK = "\x7f"
 #: Texts with these are encoded whole: the mark, characters at which only ``str.split`` splits, the
@@ -54,32 +54,51 @@ class WordIds:
 
         self.tokenizer = Tokenizer.from_file(path)
         (self.mark,) = self.tokenizer.encode(MARK, add_special_tokens=False).ids
-        self.memo: dict[str, bytes] = {}
-        self.chars = 0
-
-    def _learn(self, words: list[str]) -> None:
-        new = [word for word in words if word not in self.memo]
-        if new and self.chars > MEMO_CHARS:
-            self.memo, self.chars, new = {}, 0, words
-        self.chars += sum(map(len, new))
-        mixed = []
-        for word in new:
+        self._forget()
+
+    def _forget(self) -> None:
+        """Known words, as Arrow text because a dict takes ten times the memory, and their ids in a row."""
+        self.known = pa.array([], pa.large_string())
+        self.ids = np.empty(0, "<u4")
+        self.sizes = np.empty(0, np.int32)
+
+    def _find(self, words: pa.Array) -> np.ndarray:
+        """Places of distinct words among the known ones, after learning those that are new."""
+        places = pc.fill_null(pc.index_in(words, value_set=self.known), -1).to_numpy().copy()
+        new = places < 0
+        if new.any() and self.known.nbytes > MEMO_BYTES:
+            self._forget()
+            new[:] = True
+        places[new] = len(self.known) + np.arange(new.sum())
+        missing = words.filter(pa.array(new))
+        found = self._tokenize(missing.to_pylist())
+        self.known = pa.concat_arrays([self.known, missing])
+        self.ids = np.append(self.ids, np.frombuffer(b"".join(found), "<u4"))
+        self.sizes = np.append(self.sizes, np.array([len(ids) // 4 for ids in found], np.int32))
+        return places
+
+    def _tokenize(self, words: list[str]) -> list[bytes]:
+        """Ids of each word."""
+        found, mixed = [b""] * len(words), []
+        for place, word in enumerate(words):
             if word.isascii() and word.isalpha():
                 # The tokenizer would pass such a word to its model as it is.
                 ids = [token.id for token in self.tokenizer.model.tokenize(word)]
-                self.memo[word] = struct.pack(f"<{len(ids)}I", *ids)
+                found[place] = struct.pack(f"<{len(ids)}I", *ids)
             else:
-                mixed.append(word)
-        groups = [mixed[i : i + WORDS] for i in range(0, len(mixed), WORDS)]
-        lines = [f" {MARK} ".join(group) for group in groups]
-        for group, found in zip(groups, self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)):
-            ids = np.array(found.ids, "<u4")
-            ends, ids, start = 4 * np.flatnonzero(ids == self.mark), ids.tobytes(), 0
-            for word, end in zip(group, [*ends.tolist(), len(ids)]):
-                self.memo[word] = ids[start:end]
-                start = end + 4
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
+                mixed.append(place)
+        for at in range(0, len(mixed), 50 * WORDS):
+            groups = [mixed[i : i + WORDS] for i in range(at, min(at + 50 * WORDS, len(mixed)), WORDS)]
+            lines = [f" {MARK} ".join(words[place] for place in group) for group in groups]
+            for group, coded in zip(groups, self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)):
+                ids = np.array(coded.ids, "<u4")
+                ends, ids, start = 4 * np.flatnonzero(ids == self.mark), ids.tobytes(), 0
+                for place, end in zip(group, [*ends.tolist(), len(ids)]):
+                    found[place] = ids[start:end]
+                    start = end + 4
+        return found
+
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
         group, chars = [], 0
         for text in texts:
@@ -95,15 +114,11 @@ class WordIds:
         lower = pa.array(["" if odd else text.lower() for odd, text in zip(whole, group)], pa.large_string())
         words = pc.utf8_split_whitespace(lower)
         coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        self._learn(distinct)
-        found = [self.memo[word] for word in distinct]
-        known = np.frombuffer(b"".join(found), "<u4")
-        size = np.array([len(ids) // 4 for ids in found], np.int64)
-        codes = coded.indices.to_numpy()
-        length = size[codes]
-        ends = np.append(0, length.cumsum())
-        ids = known[np.repeat((size.cumsum() - size)[codes] - ends[:-1], length) + np.arange(ends[-1])]
+        codes = self._find(coded.dictionary)[coded.indices.to_numpy()]
+        length = self.sizes[codes]
+        ends = np.append(0, length.cumsum(dtype=np.int64))
+        starts = self.sizes.cumsum(dtype=np.int64) - self.sizes
+        ids = self.ids[np.repeat(starts[codes] - ends[:-1], length) + np.arange(ends[-1])]
         cuts = ends[words.offsets.to_numpy()]
         for odd, text, start, end in zip(whole, group, cuts, cuts[1:]):
             if odd:
@@ -134,7 +149,7 @@ def token_pieces(docs: DataFrame, capacity: int = CAPACITY, tokenizer: str | Non
         task, seen = TaskContext.get().partitionId(), Counter()
         for batch in batches:
             rows = []
-            texts = [x or "" for x in batch.column(1).to_pylist()]
+            texts = (text.as_py() or "" for text in batch.column(1))
             for row, ids in enumerate(encoder.encode(texts)):
                 ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
