@@ -138,6 +138,15 @@ def predict_languages(docs: DataFrame, model: LanguageModel, with_text: bool = F
     )
 
 
+def with_letters(docs: DataFrame) -> DataFrame:
+    """The documents whose text has a letter, with all their columns."""
+    def lettered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([bool(LETTER.search(x.as_py() or "")) for x in batch.column("text")], pa.bool_()))
+
+    return docs.mapInArrow(lettered, docs.schema)
+
+
 def held_out(remainder: int, folds: int):
     """Whether a document belongs to the fold that training leaves out."""
     key = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")

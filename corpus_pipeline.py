@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatwise.llm.exact_dedup import drop_copies
-from beatwise.llm.language_id import UNKNOWN, predict_languages, train_languages
+from beatwise.llm.language_id import UNKNOWN, predict_languages, train_languages, with_letters
 from beatwise.llm.mixing import mix_sources
 from beatwise.llm.near_dedup import drop_near_copies
 from beatwise.llm.packing import pack_documents
@@ -18,8 +18,14 @@ from beatwise.llm.staging import staged, table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language: null, empty or without letters."""
-    found = predict_languages(docs, train_languages(docs), with_text=True)
+    """Drop documents without a recognisable language: null, empty or without letters.
+
+    Where no document names its language there is none to recognise, and letters suffice.
+    """
+    model = train_languages(docs.where(F.col("lang") != UNKNOWN))
+    if not model.families:
+        return with_letters(docs)
+    found = predict_languages(docs, model, with_text=True)
     return found.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
 
 

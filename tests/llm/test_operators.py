@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from beatwise.llm import exact_dedup, language_id, mixing, near_dedup, ngram_scores, packing, personal_data, url_filter, vector_search, warc
 
 WORDS = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron pi rho sigma tau".split()
@@ -117,6 +118,13 @@ def test_languages(spark):
     assert {r["doc_id"]: r["lang_pred"] for r in found.collect()} == {1: "en", 2: "de", 3: "und", 4: "und", 5: "und"}
 
 
+@pytest.mark.parametrize("label", [None, "und"])
+def test_documents_without_language_labels_stay(spark, label):
+    rows = [(1, "the dog and this", label), (2, "слово", label), (3, None, label), (4, "12 !", label), (5, "", label)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {1, 2}
+
+
 def test_personal_data_rules():
     # The values are made up for the test.
     text = "ä a.b@mail.example.com, x@nodot 10.0.0.256, 1.2.3.4, 4111 1111 1111 1111, +1 (555) 010-9999, " + "7" * 5000
