@@ -92,19 +92,19 @@ def _digest(found: np.ndarray) -> bytes | None:
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, digests, bands = [], [], []
-        for text in batch.column(2):
+        for text in batch.column("text"):
             found = shingles(text.as_py())
             sizes.append(len(found))
             digests.append(_digest(found))
             bands.append(band_keys(signature(found)) if len(found) else [])
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-            ["doc_id", "row", "n_shingles", "digest", "bands"],
+            [*(batch.column(c) for c in ("doc_id", "row", "text_hash")), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
+            ["doc_id", "row", "text_hash", "n_shingles", "digest", "bands"],
         )
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Full sets of the candidates; rows that merely share a candidate's id go."""
+    """Full sets of the candidates; rows that merely share a candidate's id and hash go."""
     for batch in batches:
         found = [shingles(x.as_py()) for x in batch.column("text")]
         same = [i for i, x in enumerate(found) if _digest(x) == batch.column("digest")[i].as_py()]
@@ -167,18 +167,13 @@ def _confirmed(sets: DataFrame) -> DataFrame:
     return part.select(F.col("node").alias("a"), F.col("label").alias("b")).union(more)
 
 
-def near_copies(docs: DataFrame) -> DataFrame:
-    """Component of every document of (``doc_id``, ``text``) under near-duplicate links.
-
-    Two documents are linked when their shingle sets have a Jaccard similarity of at least
-    0.75.  ``component_id`` is the smallest ``doc_id`` that links reach and ``kept`` marks
-    that document.  Null texts and texts without words have no shingles and no links.
-    Fully repeated rows share a component, and all with its smallest id are kept.
-    """
-    numbered = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), "text")
+def _grouped(docs: DataFrame) -> DataFrame:
+    """The columns of :func:`near_copies` and ``text_hash``, which tells rows without an id apart."""
+    hashed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    numbered = hashed.withColumn("row", F.monotonically_increasing_id())
     kind = docs.schema["doc_id"].dataType.simpleString()
     features = staged(
-        numbered.mapInArrow(_features, f"doc_id {kind}, row long, n_shingles long, digest binary, bands array<long>"), "features"
+        numbered.mapInArrow(_features, f"doc_id {kind}, row long, text_hash long, n_shingles long, digest binary, bands array<long>"), "features"
     )
     copies = features.where("digest is not null").groupBy("digest").agg(F.min("row").alias("first"), F.count("*").alias("n")).where("n > 1")
     nodes = staged(
@@ -189,29 +184,49 @@ def near_copies(docs: DataFrame) -> DataFrame:
     near = bands.join(buckets, "band").where("node != pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b"))
     clusters = connected_components(near).withColumnRenamed("label", "cluster")
 
-    candidates = nodes.where("row = node").select("doc_id", "node", "digest").join(clusters, "node")
+    candidates = nodes.where("row = node").join(clusters, "node").select(
+        F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), "node", "digest", "cluster"
+    )
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))
     sets = staged(
-        docs.select("doc_id", "text").join(candidates, "doc_id").mapInArrow(_sets, "node long, cluster long, n long, shingles binary")
-        .dropDuplicates(["node"]),
+        hashed.join(candidates, same).select("text", "node", "cluster", "digest")
+        .mapInArrow(_sets, "node long, cluster long, n long, shingles binary").dropDuplicates(["node"]),
         "shingle-sets",
     )
     parts = connected_components(_confirmed(sets))
     joined = nodes.drop("bands", "digest").join(parts, "node", "left").withColumn("part", F.coalesce("label", "node"))
-    joined = staged(joined.select("doc_id", "n_shingles", "part"), "parts")
-    least = joined.groupBy("part").agg(F.min("doc_id").alias("least"), F.count("*").alias("n")).where("n > 1")
+    joined = staged(joined.select("doc_id", "text_hash", "n_shingles", "part"), "parts")
+    least = joined.groupBy("part").agg(
+        F.min("doc_id").alias("least"), F.min("text_hash").alias("least_hash"), F.count("*").alias("n")
+    ).where("n > 1")
     component = F.coalesce("least", "doc_id")
+    first = F.col("doc_id").isNotNull() | (F.coalesce("least_hash", "text_hash") == F.col("text_hash"))
     return joined.join(least, "part", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
+        "doc_id", "n_shingles", component.alias("component_id"), (component.eqNullSafe(F.col("doc_id")) & first).alias("kept"), "text_hash"
     )
 
 
+def near_copies(docs: DataFrame) -> DataFrame:
+    """Component of every document of (``doc_id``, ``text``) under near-duplicate links.
+
+    Two documents are linked when their shingle sets have a Jaccard similarity of at least
+    0.75.  ``component_id`` is the smallest ``doc_id`` that links reach and ``kept`` marks
+    that document.  Where no document of a component has an id, ``component_id`` is null and
+    the text with the smallest hash is kept.  Null texts and texts without words have no
+    shingles and no links.  Fully repeated rows share a component, and all with its smallest
+    id are kept.
+    """
+    return _grouped(docs).drop("text_hash")
+
+
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """One document of each group of near copies, with all its columns.
 
-    Documents that share an id stay or go together.
+    Rows that share both id and text stay or go together.
     """
-    kept = near_copies(docs).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    kept = _grouped(docs).where("kept").select(F.col("doc_id").alias("kept_id"), F.col("text_hash").alias("kept_hash")).distinct()
+    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.xxhash64("text") == F.col("kept_hash"))
+    return docs.join(kept, same, "left_semi")
 
 
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -101,6 +101,16 @@ def test_near_copies_match_all_pairs(spark, monkeypatch):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) and r["n_shingles"] == len(sets[r["doc_id"]]) for r in found)
 
 
+def test_near_copies_without_an_id(spark):
+    base, other = words(1, 150), words(2, 150)
+    texts = [(None, base), (7, base), (8, [*base, "one"]), (None, [*base, "two"]), (None, other), (None, [*other, "three"])]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts], "doc_id long, text string").coalesce(1)
+    found = near_dedup.near_copies(docs).collect()
+    assert Counter(r["component_id"] for r in found) == {7: 4, None: 2}
+    assert sorted(r["doc_id"] or 0 for r in found if r["kept"]) == [0, 7]
+    assert sorted(r["doc_id"] or 0 for r in near_dedup.drop_near_copies(docs).collect()) == [0, 7]
+
+
 def test_mix_meets_targets_and_repeats(docs):
     found = mixing.mix_sources(docs).toPandas().sort_values(["doc_id", "size"], ignore_index=True)
     again = mixing.mix_sources(docs.repartition(2)).toPandas().sort_values(["doc_id", "size"], ignore_index=True)
