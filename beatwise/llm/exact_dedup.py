@@ -9,7 +9,7 @@ shuffle key: no task ever holds a whole run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatwise.llm.staging import staged, table
@@ -19,15 +19,18 @@ FAN_IN = 16
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 
-def text_digests(docs: DataFrame) -> DataFrame:
-    """Digest, length and run of every document, and a number for each row."""
+def digest_columns() -> list[Column]:
+    """Length of the text, and length and digest of what is left of it without white space."""
     text = F.coalesce("text", F.lit(""))
     squeezed = F.regexp_replace(text, WHITE_SPACE, "")
+    return [F.length(text).alias("n_chars"), F.length(squeezed).alias("n_squeezed"), F.sha2(squeezed, 256).alias("text_sha256")]
+
+
+def text_digests(docs: DataFrame) -> DataFrame:
+    """Digest, length and run of every document, and a number for each row."""
     return docs.select(
         "doc_id",
-        F.length(text).alias("n_chars"),
-        F.length(squeezed).alias("n_squeezed"),
-        F.sha2(squeezed, 256).alias("text_sha256"),
+        *digest_columns(),
         F.spark_partition_id().alias("run"),
         F.monotonically_increasing_id().alias("row"),
     )
@@ -38,7 +41,7 @@ def merge_runs(digests: DataFrame, fan_in: int = FAN_IN) -> DataFrame:
 
     Equal digests count as copies only if the lengths agree too.
     """
-    best = F.struct(-F.col("n_chars"), F.col("doc_id").isNull().alias("no_id"), "doc_id", "row").alias("best")
+    best = F.struct((-F.col("n_chars")).alias("shortness"), F.col("doc_id").isNull().alias("no_id"), "doc_id", "row").alias("best")
     runs = digests.select("run", "text_sha256", "n_squeezed", best, F.lit(1).cast("long").alias("group_size"))
     left = (digests.agg(F.max("run")).first()[0] or 0) + 1
     while True:
@@ -72,10 +75,13 @@ def find_copies(docs: DataFrame, fan_in: int = FAN_IN) -> DataFrame:
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The documents without exact copies, with all their columns."""
-    kept = staged(find_copies(docs).where("kept").select("doc_id"), "kept")
-    left = docs.join(kept.distinct(), docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
+    length, _, digest = digest_columns()
+    groups = merge_runs(staged(text_digests(docs), "digests"))
+    kept = staged(groups.select("best.doc_id", (-F.col("best.shortness")).alias("n_chars"), "text_sha256"), "kept")
+    same = docs["doc_id"].eqNullSafe(kept["doc_id"]) & (length == kept["n_chars"]) & (digest == kept["text_sha256"])
+    left = docs.join(kept, same, "left_semi")
     repeated = docs.groupBy("doc_id").count().where("count > 1").limit(1).count()
-    return left.dropDuplicates(["doc_id", "text"]) if repeated else left
+    return left.withColumn("_digest", digest).dropDuplicates(["doc_id", "_digest"]).drop("_digest") if repeated else left
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -82,6 +82,12 @@ def test_exact_copies(docs, rows):
     assert exact_dedup.drop_copies(docs).count() == len(groups)
 
 
+def test_exact_copies_go_where_texts_share_an_id(spark):
+    rows = [(5, "a"), (5, "b"), (3, "b"), (7, "c d"), (7, "cd"), (None, "e"), (None, "f"), (9, "f")]
+    left = exact_dedup.drop_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {tuple(r) for r in left} == {(5, "a"), (3, "b"), (7, "c d"), (None, "e"), (9, "f")} and len(left) == 5
+
+
 def test_near_copies_match_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 600)
     monkeypatch.setattr(near_dedup, "BLOCK_DOCS", 4)
