@@ -4,7 +4,7 @@ Reputation is estimated from labelled pages.  Few hosts have enough of them, so
 estimate is shrunk towards the level above: a host towards its registered domain, the
 domain towards its suffix, the suffix towards all pages.  How strongly is itself learned
 from how much the groups of a level differ.  A page is blocked only when even the lower
-bound of its host's posterior share of bad pages is too high.
+bound of its host's posterior share of bad pages is too high, also beside that of all pages.
 """
 
 from __future__ import annotations
@@ -27,9 +27,12 @@ RULES = (
 #: Second-level names under which country registries sell domains, as in ``co.uk``.
 REGISTRY_NAMES = ("ac", "co", "com", "edu", "gov", "net", "org")
 LEVELS = ("suffix", "domain", "host")
-#: Largest share of bad pages that a host may have, and how many standard deviations the
-#: bound lies below the posterior mean.
+#: Share of bad pages that any host may have, and how many standard deviations the bound
+#: lies below the posterior mean.
 MOST_BAD, DEVIATIONS = 0.25, 1.645
+#: Odds of a bad page that any host may have, as a multiple of those among all pages.  So a
+#: host that is like all others is never blocked, however common bad pages are.
+MOST_ODDS = 2.0
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -72,7 +75,10 @@ def _strength(groups: DataFrame, mean: float) -> float:
 
 
 def host_reputation(pages: DataFrame) -> DataFrame:
-    """Posterior share of bad pages of every host, from pages with ``bad`` 0, 1 or null."""
+    """Posterior share of bad pages of every host, from pages with ``bad`` 0, 1 or null.
+
+    ``most_bad`` is the share above which ``bad_at_least`` speaks against a host.
+    """
     hosts = staged(with_levels(pages).groupBy(*LEVELS).agg(F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad")), "hosts")
     n, bad = hosts.agg(F.sum("n"), F.sum("bad")).first()
     mean = bad / n if n else 0.0
@@ -86,7 +92,10 @@ def host_reputation(pages: DataFrame) -> DataFrame:
             {"mean": (F.col("found") + strength * F.col("mean")) / weight, "weight": weight}
         ).drop("group", "seen", "found")
     deviation = F.sqrt(F.col("mean") * (1 - F.col("mean")) / (F.col("weight") + 1))
-    return known.select("host", F.col("mean").alias("bad_share"), (F.col("mean") - DEVIATIONS * deviation).alias("bad_at_least"))
+    most_bad = max(MOST_BAD, MOST_ODDS * mean / (1 + (MOST_ODDS - 1) * mean))
+    return known.select(
+        "host", F.col("mean").alias("bad_share"), (F.col("mean") - DEVIATIONS * deviation).alias("bad_at_least"), F.lit(most_bad).alias("most_bad")
+    )
 
 
 def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:
@@ -102,7 +111,7 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[tuple[str,
     labelled = outcomes.groupBy("page_id").agg(F.max("bad").alias("bad"))
     known = staged(host_reputation(parts.join(labelled, "page_id", "left")), "reputation")
     rule = longest_rule(F.col("host"), F.col("path"), rules)
-    by_host = F.when(F.col("bad_at_least") > MOST_BAD, "block").otherwise("allow")
+    by_host = F.when(F.col("bad_at_least") > F.col("most_bad"), "block").otherwise("allow")
     return parts.join(known, "host", "left").withColumn("fits", rule).select(
         "page_id", "host", "path", F.col("fits.rule").alias("rule"), F.coalesce("fits.verdict", by_host).alias("verdict"), "bad_share", "bad_at_least"
     )

@@ -164,6 +164,16 @@ def test_url_parts_and_rules(spark):
     assert [found[i]["verdict"] for i in range(3)] == ["block", "allow", "block"]
 
 
+def test_hosts_like_all_others_are_allowed(spark):
+    pages = [(i, f"https://h{i % 20}.org/{i}", int(i // 20 % 5 < 2)) for i in range(2000)]
+    pages += [(i, "https://bad.org/", 1) for i in range(2000, 2100)]
+    found = url_filter.judge_urls(
+        spark.createDataFrame([p[:2] for p in pages], "page_id long, url string"),
+        spark.createDataFrame([p[::2] for p in pages], "page_id long, bad int"),
+    )
+    assert {r["host"] for r in found.where("verdict = 'block'").collect()} == {"bad.org"}
+
+
 def test_archives_round_trip(spark, tmp_path):
     page = "<p>ü\r\n\r\nWARC/1.1\r\n" * 20
     rows = [(3, "http://a/\r\nx", page), (1, None, page), (2, "u", "short"), (4, "u", "short"), (5, "u", None)]
