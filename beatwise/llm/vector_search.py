@@ -1,11 +1,10 @@
 """Exact search for the highest inner products with a pivot-distance index.
 
-One more coordinate turns the highest inner product into the smallest Euclidean distance:
-it lifts every indexed vector to the length of the longest one and is zero for queries.
-Vectors are keyed by their nearest pivot and their distance to it, and stored in blocks
-sorted by that key.  By the triangle inequality, a vector within radius r of a query has
-a distance to the pivot within r of the query's own; only blocks that meet this annulus are
-searched.  The radius comes from the query's own block, where close vectors are.
+Vectors are keyed by their nearest pivot and their distance to it, and stored in blocks sorted by
+that key.  By the triangle inequality, a vector within radius r of a query has a distance to the
+pivot within r of the query's own.  The search starts at the query's own place in every pivot's
+order and widens these annuli block by block, until the vectors found so far are closer than
+any that a wider annulus could add.
 """
 
 from __future__ import annotations
@@ -14,32 +13,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatwise.llm.block_search import cut_blocks, distances, extent, flat, lifted, matrix, score_bound, search_blocks, whole_vectors
 from beatwise.llm.staging import staged, table
 
 #: Vectors that pivots are chosen from, and how many pivots.
 SAMPLE, PIVOTS = 4096, 32
-#: Vectors in a block of the index, and queries that meet a block in one task.
-BLOCK, QUERIES = 1024, 1024
-SCALE = 256
-
-
-def whole_vectors(vectors: DataFrame, wanted: Column) -> DataFrame:
-    """Vectors with integer components, packed as doubles; unusable ones are left out."""
-    usable = F.col("embedding").isNotNull() & ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * SCALE).cast("double"))
-    return vectors.where(usable).select(F.monotonically_increasing_id().alias("row"), "vec_id", scaled.alias("v"), F.coalesce(wanted, F.lit(False)).alias("wanted"))
-
-
-def _matrix(column: pa.ChunkedArray | pa.Array, width: int) -> np.ndarray:
-    """Rows of a list column as a matrix; shorter vectors are filled up with zeros."""
-    out = np.zeros((len(column), int(width)))
-    for row, x in zip(out, column):
-        values = x.values.to_numpy(zero_copy_only=False)
-        row[: len(values)] = values
-    return out
 
 
 def choose_pivots(sample: np.ndarray, count: int = PIVOTS, passes: int = 5) -> np.ndarray:
@@ -48,101 +29,51 @@ def choose_pivots(sample: np.ndarray, count: int = PIVOTS, passes: int = 5) -> n
         return np.zeros((1, sample.shape[1]))
     pivots = sample[:count].copy()
     for _ in range(passes):
-        nearest = _distances(sample, pivots).argmin(1)
+        nearest = distances(sample, pivots).argmin(1)
         for i in np.unique(nearest):
             pivots[i] = sample[nearest == i].mean(0)
     return pivots
 
 
-def _distances(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.maximum((x * x).sum(1)[:, None] + (y * y).sum(1) - 2 * x @ y.T, 0))
-
-
-def _lifted(x: np.ndarray, longest: float) -> np.ndarray:
-    return np.column_stack([x, np.sqrt(np.maximum(longest - (x * x).sum(1), 0))])
-
-
-def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
-    """Places of the k highest scores, ties to the smaller id."""
-    if len(scores) > k:
-        near = np.flatnonzero(scores >= np.partition(scores, len(scores) - k)[len(scores) - k])
-    else:
-        near = np.arange(len(scores))
-    return near[np.lexsort((ids[near], -scores[near]))][:k]
-
-
 def top_products(vectors: DataFrame, wanted: Column, k: int = 5) -> DataFrame:
     """For each row that meets ``wanted``, the ``k`` other rows with the highest inner product.
 
-    Components count as floor(256 x).  Vectors that are null or hold null or non-finite
-    components take no part.  Ties go to the smaller ``vec_id``; a repeated row is a candidate
-    like any other.  With fewer than ``k`` other rows, all are returned.
+    Components count as floor(256 x).  Rows without an id, and vectors that are null or hold null or
+    non-finite components, take no part.  Ties go to the smaller ``vec_id``; a repeated row is a
+    candidate like any other.  With fewer than ``k`` other rows, all are returned.
     """
-    base = staged(whole_vectors(vectors, wanted), "vectors")
-    length = F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x)
-    longest, width = base.agg(F.max(length), F.max(F.size("v"))).first()
-    longest, width = longest or 0.0, width or 0
+    base = staged(whole_vectors(vectors, wanted=F.coalesce(wanted, F.lit(False)), label=F.lit(None).cast("int")), "vectors")
+    longest, width, _ = extent(base)
     drawn = base.select("v").orderBy(F.xxhash64("row"), "row").limit(SAMPLE).toArrow().column("v")
-    pivots = choose_pivots(_lifted(_matrix(drawn, width), longest))
-    slack = 1e-6 * (1 + longest)
+    pivots = choose_pivots(lifted(matrix(drawn, width), longest))
 
     def key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            away = _distances(_lifted(_matrix(batch.column("v"), width), longest), pivots)
+            away = distances(lifted(matrix(batch.column("v"), width), longest), pivots)
             near = away.argmin(1)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(near.astype(np.int32)), pa.array(away[np.arange(len(near)), near])], [*batch.schema.names, "pivot", "away"]
             )
 
-    fields = "row long, vec_id long, v array<double>, wanted boolean, pivot int, away double"
-    keyed = staged(base.withColumn("vec_id", F.col("vec_id").cast("long")).mapInArrow(key, fields), "keyed")
-    order = ["pivot", "away", "row"]
-    place = F.row_number().over(Window.partitionBy("part", "pivot").orderBy("away", "row")) - 1
-    blocks = staged(
-        keyed.repartitionByRange(*order).withColumn("part", F.spark_partition_id())
-        .withColumn("slice", F.floor(place / BLOCK).cast("int"))
-        .withColumn("block", F.xxhash64("part", "pivot", "slice")),
-        "index",
-    )
-    directory = staged(blocks.groupBy("block", "pivot").agg(F.min("away").alias("nearest"), F.max("away").alias("farthest")), "directory")
-
-    def start(block: pa.Table) -> pa.Table:
-        """A lower bound for the k-th score of the block's own queries, as a distance."""
-        x, rows = _matrix(block.column("v"), width), block.column("row").to_numpy()
-        asked = np.flatnonzero(block.column("wanted").to_numpy(zero_copy_only=False))
-        scores = x[asked] @ x.T
-        scores[np.arange(len(asked)), asked] = -np.inf
-        floor = np.partition(scores, -k, 1)[:, -k] if len(x) > k else np.full(len(asked), -np.inf)
-        radius = np.sqrt(np.maximum(longest + (x[asked] ** 2).sum(1) - 2 * floor, 0) + slack)
-        to = _distances(np.column_stack([x[asked], np.zeros(len(asked))]), pivots)
-        return pa.table({"row": rows[asked], "v": block.column("v").take(pa.array(asked)), "radius": radius, "to": pa.array(list(to), pa.list_(pa.float64()))})
-
-    asking = blocks.join(blocks.where("wanted").select("block").distinct(), "block", "left_semi")
-    queries = staged(
-        asking.select("block", "row", "v", "wanted").groupBy("block").applyInArrow(start, "row long, v array<double>, radius double, to array<double>"), "queries"
+    fields = "row long, vec_id long, v array<double>, wanted boolean, label int, pivot int, away double"
+    blocks = staged(cut_blocks(staged(base.mapInArrow(key, fields), "keyed"), "pivot"), "index")
+    annuli = staged(blocks.groupBy("block", "pivot").agg(F.min("away").alias("nearest"), F.max("away").alias("farthest")), "annuli")
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Distances of the queries to all pivots."""
+        for batch in batches:
+            to = distances(flat(matrix(batch.column("v"), width)), pivots)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(to), pa.list_(pa.float64()))], [*batch.schema.names, "to"])
+
+    asked = blocks.where("wanted").select(F.col("row").alias("query"), "row", "vec_id", "label", "v", "block")
+    free = {name: F.lit(None).cast(kind) for name, kind in (("alike", "boolean"), ("low", "long"), ("high", "long"))}
+    measured = asked.select("query", "v").mapInArrow(measure, "query long, v array<double>, to array<double>")
+    away = F.greatest(F.col("to") - F.col("farthest"), F.col("nearest") - F.col("to"))
+    bounds = measured.select("query", "v", F.posexplode("to").alias("pivot", "to")).join(annuli, "pivot").select(
+        "query", "block", score_bound(away, longest).alias("best")
     )
-    annuli = queries.select("row", "v", "radius", F.posexplode("to").alias("pivot", "to"))
-    meets = (F.col("to") - F.col("radius") <= F.col("farthest")) & (F.col("to") + F.col("radius") >= F.col("nearest"))
-    groups = max(1, -(-queries.count() // QUERIES))
-    group = F.pmod(F.xxhash64("row"), F.lit(groups))
-    asked = annuli.join(directory, "pivot").where(meets).select("block", group.alias("group"), "row", "v")
-    held = blocks.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))).select("block", F.col("group").cast("long").alias("group"), "row", "vec_id", "v")
-
-    def search(queries: pa.Table, block: pa.Table) -> pa.Table:
-        found = []
-        if len(queries) and len(block):
-            x, rows, ids = _matrix(block.column("v"), width), block.column("row").to_numpy(), block.column("vec_id").to_numpy()
-            scores = _matrix(queries.column("v"), width) @ x.T
-            for row, own in zip(queries.column("row").to_numpy(), scores):
-                own[rows == row] = -np.inf
-                found += [(row, ids[i], own[i]) for i in _best(own, ids, k) if own[i] > -np.inf]
-        columns = np.array(found, np.float64 if not found else object).reshape(-1, 3).T
-        return pa.table([pa.array(c.astype(np.int64)) for c in columns], ["row", "vec_id", "score"])
-
-    found = asked.groupBy("block", "group").cogroup(held.groupBy("block", "group")).applyInArrow(search, "row long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("score"), "vec_id"))
-    names = base.where("wanted").select("row", F.col("vec_id").alias("query_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k).join(names, "row").select("query_id", "rank", "vec_id", "score")
+    found = search_blocks(blocks, asked.drop("vec_id", "block").withColumns(free), asked, bounds, k, width)
+    return found.join(asked.select("query", F.col("vec_id").alias("query_id")), "query").select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:

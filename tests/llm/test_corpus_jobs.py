@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from beatwise.llm import exact_dedup, language_id, mixing, near_dedup, ngram_scores, packing, personal_data, url_filter, vector_search, warc
+from beatwise.llm import block_search, exact_dedup, language_id, mixing, near_dedup, ngram_scores, packing, personal_data, url_filter, vector_search, warc
 
 WORDS = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron pi rho sigma tau".split()
 SCHEMA = "doc_id long, text string, lang string, source string, row string, label string"
@@ -205,7 +205,7 @@ def test_scores_match_direct_counts(spark):
 
 
 def test_search_matches_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(vector_search, "BLOCK", 16)
+    monkeypatch.setattr(block_search, "BLOCK", 16)
     x = np.random.default_rng(0).normal(size=(300, 8)).round(2)
     x[50:60] = x[0]
     rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(900, None), (950, [None] * 8), (1000, [float("nan")] * 8)]
