@@ -26,8 +26,8 @@ SPAN = 100
 ANCHOR = 48
 #: Windows of a piece at most, so that the first and the last one cover it.
 PIECE = SPAN - ANCHOR + 1
-#: Windows of a text that are hashed at once, and bytes of text that a shard sorts.
-STRETCH, SHARD_BYTES = 1 << 20, 8_000_000
+#: Bytes of text that are hashed at once, and that a shard sorts.
+STRETCH, SHARD_BYTES = 1 << 19, 8_000_000
 #: A hash with more different pieces is dealt on by whole windows, so no shard outgrows the others.
 CROWD = 20_000
 
@@ -42,63 +42,69 @@ def _join(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return _mix(x * np.uint64(0x9E3779B97F4A7C15) + y)
 
 
-def _least(x: np.ndarray, xt: np.ndarray, y: np.ndarray, yt: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The smaller of two hashes, and whether it occurs more than once."""
-    return np.minimum(x, y), (x == y) | np.where(x < y, xt, yt)
+def smallest_hashes(h: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Smallest of every ``PIECE`` neighbouring hashes, and whether it comes first and once more among them."""
+    least, width = h, 1
+    while 2 * width <= PIECE - 1:
+        least = np.minimum(least[:-width], least[width:])
+        width *= 2
+    rest = least[PIECE - width :]
+    return np.minimum(least[: len(rest)], rest), h[: len(rest)] == np.minimum(least[1 : len(rest) + 1], rest)
 
 
-def smallest_hashes(h: np.ndarray, width: int = PIECE) -> tuple[np.ndarray, np.ndarray]:
-    """Smallest of every ``width`` neighbouring hashes, and whether it occurs there more than once."""
-    block, tied, done, size = h, np.zeros(len(h), bool), 0, 1
-    count = len(h) - width + 1
-    while done < width:
-        if width & size:
-            part = block[done : done + count], tied[done : done + count]
-            found = part if not done else _least(*found, *part)
-            done += size
-        block, tied = _least(block[:-size], tied[:-size], block[size:], tied[size:])
-        size *= 2
-    return found
-
-
-def pieces(text: bytes) -> tuple[np.ndarray, ...]:
-    """Runs of windows with the same smallest anchor hash.
+def pieces(text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Runs of windows with the same smallest anchor hash, in texts that follow each other and end at ``ends``.
 
     Gives each one's start, number of windows, that hash, a hash of the whole, and whether windows of
     the piece may equal each other, as in a line that repeats.
     """
     count = len(text) - SPAN + 1
-    found = []
-    for low in range(0, count, STRETCH):
-        part = np.frombuffer(text, np.uint8, min(count - low, STRETCH) + SPAN - 1, low)
-        windows = len(part) - SPAN + 1
-        h = _mix(part.astype(np.uint64) + np.uint64(1))
-        for width in (1, 2, 4, 8, 16):
-            h = _join(h[:-width], h[width:])
-        least = _join(h[: 32 - ANCHOR], h[ANCHOR - 32 :])
-        least, tied = smallest_hashes(least)
-        runs = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
-        length = np.diff(runs, append=windows)
-        parts = -(-length // PIECE)
-        start = np.repeat(runs, parts) + PIECE * (np.arange(parts.sum()) - np.repeat(parts.cumsum() - parts, parts))
-        size = np.minimum(np.repeat(runs + length, parts) - start, PIECE)
-        first, last = (_join(_join(h[at], h[at + 32]), _join(h[at + 64], h[at + SPAN - 32])) for at in (start, start + size - 1))
-        whole = _join(_join(first, last), size.astype(np.uint64))
-        found.append((start + low, size, least[start], whole, np.logical_or.reduceat(tied, start)))
-    if not found:
-        return tuple(np.empty(0, t) for t in (np.int64, np.int64, np.uint64, np.uint64, bool))
-    return tuple(np.concatenate(x) for x in zip(*found))
+    h = _mix(text.astype(np.uint64) + np.uint64(1))
+    for width in (1, 2, 4, 8, 16):
+        h = _join(h[:-width], h[width:])
+    least, tied = smallest_hashes(_join(h[: 32 - ANCHOR], h[ANCHOR - 32 :]))
+    inside = np.ones(count, bool)
+    for end in ends.tolist():
+        inside[max(end - SPAN + 1, 0) : end] = False
+    runs = np.flatnonzero(np.append(True, (least[1:] != least[:-1]) | (inside[1:] != inside[:-1])))
+    length = np.diff(runs, append=count)
+    runs, length = runs[inside[runs]], length[inside[runs]]
+    parts = -(-length // PIECE)
+    start = np.repeat(runs, parts) + PIECE * (np.arange(parts.sum()) - np.repeat(parts.cumsum() - parts, parts))
+    size = np.minimum(np.repeat(runs + length, parts) - start, PIECE)
+    first, last = (_join(_join(h[at], h[at + 32]), _join(h[at + 64], h[at + SPAN - 32])) for at in (start, start + size - 1))
+    seen = np.append(0, tied.cumsum(dtype=np.int32))
+    return start, size, least[start], _join(_join(first, last), size.astype(np.uint64)), seen[start + size] > seen[start]
+
+
+def _stretches(docs: np.ndarray, texts: Iterator[bytes]) -> Iterator[tuple[list[int], list[int], list[bytes]]]:
+    """Numbers, places and texts of documents, or of overlapping parts of long ones, in groups of about ``STRETCH`` bytes."""
+    group, size = [], 0
+    for doc, text in zip(docs.tolist(), texts):
+        for at in range(0, len(text) - SPAN + 1, STRETCH):
+            group.append((doc, at, text[at : at + STRETCH + SPAN - 1]))
+            size += len(group[-1][2])
+            if size >= STRETCH:
+                yield tuple(zip(*group))
+                group, size = [], 0
+    if group:
+        yield tuple(zip(*group))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pieces of all texts; those equal to an earlier one of the batch come merged and without a hash."""
     for batch in batches:
-        docs, parts = batch.column(0).to_numpy(), [pieces((x.as_py() or "").encode()) for x in batch.column(1)]
-        if not parts:
+        batch = batch.sort_by("doc")  # so that the first of equal pieces is the earliest
+        found = []
+        for docs, places, texts in _stretches(batch.column(0).to_numpy(), ((x.as_py() or "").encode() for x in batch.column(1))):
+            ends = np.cumsum([len(x) for x in texts])
+            start, *rest = pieces(np.frombuffer(b"".join(texts), np.uint8), ends)
+            of = np.searchsorted(ends, start, "right")
+            found.append((np.array(docs)[of], start - np.append(0, ends)[of] + np.array(places)[of], *rest))
+        if not found:
             continue
-        doc = np.repeat(docs, [len(x[0]) for x in parts])
-        start, size, key, whole, tied = (np.concatenate(x) for x in zip(*parts))
-        order = np.lexsort((start, doc, whole, key))
+        doc, start, size, key, whole, tied = (np.concatenate(x) for x in zip(*found))
+        order = np.lexsort((whole, key))
         equal = (key[order][1:] == key[order][:-1]) & (whole[order][1:] == whole[order][:-1])
         copied = np.zeros(len(doc), bool)
         copied[order[1:][equal]] = True
@@ -148,9 +154,9 @@ def _sort_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     window[begins + size] -= 1
     window = window[:-1].cumsum(dtype=np.int8).view(bool)
     for suffixes in sorted_suffixes(text, SPAN):
-        group = (suffixes["common"] < SPAN).cumsum()
-        kept = window[suffixes["at"]]
-        at, group = suffixes["at"][kept], group[kept]
+        at, group = suffixes >> 8, ((suffixes & 255) < SPAN).cumsum()
+        kept = window[at]
+        at, group = at[kept], group[kept]
         if len(at):
             runs = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
             earliest = np.repeat(np.minimum.reduceat(at, runs), np.diff(runs, append=len(at)))

@@ -14,25 +14,28 @@ Prefixes count up to ``depth`` bytes; suffixes that agree so far are in any orde
 from __future__ import annotations
 
 import tempfile
+from collections import deque
 from collections.abc import Iterator
 
 import numpy as np
 
 #: Suffixes that a queue keeps in memory, and the most that it hands out at once.
 HELD, CHUNK = 4_000_000, 1_000_000
-SUFFIX = np.dtype([("at", "<i8"), ("common", "u1")])
+
+
+def pack(at: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """Suffixes as numbers: the start, and in the last byte the common prefix with the one before."""
+    return (at.astype(np.int64) << 8) | common
 
 
 class SuffixQueue:
     """Lanes of suffixes by first byte; each is first in, first out."""
 
     def __init__(self, held: int = HELD):
-        self.lanes: list[list[np.ndarray | tuple[int, int]]] = [[] for _ in range(256)]
+        self.lanes: list[deque[np.ndarray | tuple[int, int]]] = [deque() for _ in range(256)]
         self.held, self.free, self.file = held, held, None
 
-    def push(self, byte: int, at: np.ndarray, common: np.ndarray) -> None:
-        suffixes = np.empty(len(at), SUFFIX)
-        suffixes["at"], suffixes["common"] = at, common
+    def push(self, byte: int, suffixes: np.ndarray) -> None:
         if len(suffixes) <= self.free:
             self.free -= len(suffixes)
             self.lanes[byte].append(suffixes)
@@ -47,7 +50,7 @@ class SuffixQueue:
     def _load(self, part: np.ndarray | tuple[int, int]) -> np.ndarray:
         if isinstance(part, tuple):
             self.file.seek(part[0])
-            return np.frombuffer(self.file.read(part[1] * SUFFIX.itemsize), SUFFIX)
+            return np.frombuffer(self.file.read(8 * part[1]), np.int64)
         self.free += len(part)
         return part
 
@@ -55,7 +58,12 @@ class SuffixQueue:
         """Suffixes of a lane from the front, with those that arrive meanwhile."""
         lane = self.lanes[byte]
         while lane:
-            yield self._load(lane.pop(0))
+            parts = [self._load(lane.popleft())]
+            size = len(parts[0])
+            while lane and size < CHUNK:
+                parts.append(self._load(lane.popleft()))
+                size += len(parts[-1])
+            yield np.concatenate(parts)
 
     def take_back(self, byte: int) -> Iterator[np.ndarray]:
         """Suffixes of a lane from the end."""
@@ -102,6 +110,11 @@ def sort_minima(text: np.ndarray, at: np.ndarray, depth: int) -> tuple[np.ndarra
     return at, np.minimum(common, depth).astype(np.uint8)
 
 
+def _moved(suffixes: np.ndarray, first: int) -> np.ndarray:
+    """The same suffixes, each with the common prefix of the one before."""
+    return pack(suffixes >> 8, np.append(first, suffixes[:-1] & 255))
+
+
 class _Scan:
     """One scan: takes suffixes in order, and queues their predecessors of one type."""
 
@@ -121,8 +134,8 @@ class _Scan:
 
     def pass_on(self, suffixes: np.ndarray) -> None:
         """Queue the predecessors of suffixes that were taken one after another."""
-        at, common = suffixes["at"] - 1, suffixes["common"]
-        self.last = int(suffixes["at"][-1])
+        at, common = (suffixes >> 8) - 1, suffixes.astype(np.uint8)
+        self.last = int(at[-1]) + 1
         places = np.flatnonzero(at >= 0)
         places = places[self.wanted[at[places]]]
         lanes = self.text[at[places]]
@@ -136,7 +149,7 @@ class _Scan:
             least = np.minimum.reduceat(common, np.append(0, members[:-1] + 1))
             least[-1] = common[(members[-2] + 1 if len(members) > 1 else 0) : members[-1] + 1].min()
             least[0] = min(least[0], self.low[lane])
-            self.queue.push(lane, at[members], np.minimum(least, self.depth - 1) + 1)
+            self.queue.push(lane, pack(at[members], np.minimum(least, self.depth - 1) + 1))
             rest[lane] = common[members[-1] + 1 :].min(initial=self.depth)
         self.low = rest
 
@@ -156,47 +169,39 @@ def sorted_suffixes(text: np.ndarray, depth: int, held: int = HELD) -> Iterator[
     starts = np.searchsorted(text[minima], np.arange(257))
     queue, falling = SuffixQueue(held), SuffixQueue(held)
     if len(text):
-        queue.push(int(text[-1]), np.array([len(text) - 1]), np.array([0]))
+        queue.push(int(text[-1]), np.array([(len(text) - 1) << 8]))
 
     scan = _Scan(text, falls, queue, depth)
     for byte in range(256):
         scan.new_lane()
         for suffixes in queue.take(byte):
             if scan.last < 0:
-                suffixes = suffixes.copy()
-                suffixes["common"][0] = 0
-            falling.push(byte, suffixes["at"], suffixes["common"])
+                suffixes[0] &= ~255
+            falling.push(byte, suffixes)
             scan.pass_on(suffixes)
         for i in range(starts[byte], starts[byte + 1], CHUNK):
-            part = np.empty(min(CHUNK, starts[byte + 1] - i), SUFFIX)
-            part["at"], part["common"] = minima[i : i + len(part)], shared[i : i + len(part)]
+            end = min(i + CHUNK, starts[byte + 1])
+            part = pack(minima[i:end], shared[i:end])
             if i == starts[byte]:
-                part["common"][0] = scan.joined(int(part["at"][0]))
+                part[:1] = pack(minima[i : i + 1], scan.joined(int(minima[i])))
             scan.pass_on(part)
 
-    found: list[np.ndarray] = []
     scan = _Scan(text, ~falls, queue, depth)
     for byte in range(255, -1, -1):
         scan.new_lane()
         down = []
         for suffixes in queue.take(byte):
             if scan.last < 0:
-                suffixes = suffixes.copy()
-                suffixes["common"][0] = 0
+                suffixes[0] &= ~255
             down.append(suffixes)
             scan.pass_on(suffixes)
         after = None
         for suffixes in falling.take_back(byte):
             # Seen from above, a suffix shares its prefix with the one that came before it here.
-            suffixes = suffixes.copy()
-            first = scan.joined(int(suffixes["at"][0])) if after is None else after
-            after = int(suffixes["common"][-1])
-            suffixes["common"][1:] = suffixes["common"][:-1].copy()
-            suffixes["common"][0] = first
+            first = scan.joined(int(suffixes[0] >> 8)) if after is None else after
+            after = int(suffixes[-1] & 255)
+            suffixes = _moved(suffixes, first)
             down.append(suffixes)
             scan.pass_on(suffixes)
         if down:
-            whole = np.concatenate(down)[::-1].copy()
-            whole["common"][1:] = whole["common"][:-1].copy()
-            whole["common"][0] = 0
-            yield whole
+            yield _moved(np.concatenate(down)[::-1], 0)

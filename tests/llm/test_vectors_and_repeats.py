@@ -144,8 +144,8 @@ def test_suffixes_come_in_order_with_their_common_prefixes(letters, depth, held)
     for size in range(60):
         text = bytes(rng.integers(97, 97 + letters, size).astype(np.uint8)) * (1 + size % 3)
         found = list(sorted_suffixes(np.frombuffer(text, np.uint8), depth, held))[::-1]
-        at = [int(i) for part in found for i in part["at"]]
-        common = [int(i) for part in found for i in part["common"]]
+        at = [int(i) >> 8 for part in found for i in part]
+        common = [int(i) & 255 for part in found for i in part]
         suffixes = [text[i : i + depth] for i in at]
         assert sorted(at) == list(range(len(text))) and suffixes == sorted(suffixes)
         for x, y, c in zip(suffixes, suffixes[1:], common[1:]):
