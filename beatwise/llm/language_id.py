@@ -7,13 +7,12 @@ casts a vote, so closely related languages are told apart by what differs betwee
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beatwise.llm.staging import table
@@ -30,13 +29,16 @@ SAMPLE = 400
 #: Groups of input partitions in which the sample's ids are drawn first.
 PARTITION_GROUPS = 64
 FEATURES = 4096
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def family_of(language: str) -> str:
     return next((family for family, members in FAMILIES.items() if language in members), language)
 
 
+def has_letter(text: str | None) -> bool:
+    return any(map(str.isalpha, text or ""))
+
+
 def features(text: str) -> np.ndarray:
     """Frequencies of the text's byte trigrams, hashed, damped and scaled to length one."""
     raw = np.frombuffer(f"  {text.lower()} ".encode("utf-8", "replace"), np.uint8).astype(np.uint32)
@@ -75,7 +77,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language and how sure it is, from 0 to 1."""
-        if not text or not self.families or not LETTER.search(text):
+        if not self.families or not has_letter(text):
             return UNKNOWN, 0.0
         x, sure, family = features(text), 1.0, self.families[0]
         if len(self.families) > 1:
@@ -117,34 +119,40 @@ def train_languages(docs: DataFrame, per_language: int = SAMPLE) -> LanguageMode
     return LanguageModel(x, [r["lang"] for r in rows])
 
 
-def predict_languages(docs: DataFrame, model: LanguageModel, with_text: bool = False) -> DataFrame:
-    """Add ``lang_pred`` and ``score`` to documents, read from their whole ``text`` alone.
+def predict_languages(texts: Column, model: LanguageModel, spark: SparkSession) -> Column:
+    """Language (``lang_pred``) and ``score`` of each text, read from the whole of it.
 
-    Texts that are null, empty or without any letter get ``und`` with score 0.  The result
-    holds the text only on request.
+    Texts that are null, empty or without any letter get ``und`` with score 0.  Only the text goes to
+    Python and only the language comes back.
     """
-    found = docs.sparkSession.sparkContext.broadcast(model)
-    schema = docs.drop("lang_pred", "score", *([] if with_text else ["text"])).schema
+    found = spark.sparkContext.broadcast(model)
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [found.value.predict(x.as_py()) for x in batch.column("text")]
-            columns = [batch.column(name) for name in schema.names]
-            columns += [pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.float64())]
-            yield pa.RecordBatch.from_arrays(columns, [*schema.names, "lang_pred", "score"])
+    @F.arrow_udf("struct<lang_pred string, score double>")
+    def predict(texts: pa.Array) -> pa.Array:
+        rows = [found.value.predict(x.as_py()) for x in texts]
+        return pa.StructArray.from_arrays([pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.float64())], ["lang_pred", "score"])
 
-    return docs.select(*schema.names, *([] if with_text else ["text"])).mapInArrow(
-        predict, type(schema)([*schema.fields]).add("lang_pred", "string").add("score", "double")
-    )
+    return predict(texts)
 
 
-def with_letters(docs: DataFrame) -> DataFrame:
-    """The documents whose text has a letter, with all their columns."""
-    def lettered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array([bool(LETTER.search(x.as_py() or "")) for x in batch.column("text")], pa.bool_()))
+def name_languages(docs: DataFrame) -> DataFrame:
+    """Drop documents without a recognisable language, and name the language of those that don't state it.
 
-    return docs.mapInArrow(lettered, docs.schema)
+    A text that is null, empty or without letters has none.  Documents whose ``lang`` is null, empty or
+    ``und`` get the language that those with a ``lang`` suggest; a stated one stays as it is.  Where no
+    document states any, letters suffice and ``lang`` stays.  Repeated rows are treated alike, and all
+    columns are kept.
+    """
+    unstated = F.coalesce(F.trim("lang"), F.lit("")).isin("", UNKNOWN)
+    model = train_languages(docs.where(~unstated))
+    if not model.families:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = predict_languages(F.col("text"), model, docs.sparkSession)
+    whole = docs.select(F.struct("*").alias("doc"), unstated.alias("unstated"), found.alias("found"))
+    lang = F.when(F.col("unstated"), F.col("found.lang_pred")).otherwise(F.col("doc.lang"))
+    return whole.where(F.col("found.lang_pred") != UNKNOWN).select(
+        *[lang.alias(c) if c == "lang" else F.col("doc").getField(c).alias(c) for c in docs.columns]
+    )
 
 
 def held_out(remainder: int, folds: int):
@@ -157,4 +165,5 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document of ``folder``; a third of the documents is held out."""
     docs = table(spark, folder, "documents").withColumn("held_out", held_out(1, 3))
     model = train_languages(docs.where(~F.col("held_out")))
-    return predict_languages(docs.select("doc_id", "held_out", "text"), model)
+    found = docs.select("doc_id", "held_out", predict_languages(F.col("text"), model, spark).alias("found"))
+    return found.select("doc_id", "held_out", "found.*")

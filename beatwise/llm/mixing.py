@@ -97,6 +97,17 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, seed: int =
     )
 
 
+def take_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, seed: int = 17) -> DataFrame:
+    """The documents of a mix, each as often as it is taken, with all their columns.
+
+    Rows that share an id are taken equally often.
+    """
+    copies = mix_sources(docs, weights, seed).groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
+    whole = docs.select(F.struct("*").alias("doc"))
+    taken = whole.join(copies, F.col("doc.doc_id").eqNullSafe(F.col("doc_id")))
+    return taken.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("doc.*")
+
+
 def _copies(offset: Column) -> Column:
     """Integers that a document's interval crosses once it is shifted by ``offset``."""
     end = F.col("end") + offset

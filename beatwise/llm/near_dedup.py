@@ -225,8 +225,8 @@ def drop_near_copies(docs: DataFrame) -> DataFrame:
     Rows that share both id and text stay or go together.
     """
     kept = _grouped(docs).where("kept").select(F.col("doc_id").alias("kept_id"), F.col("text_hash").alias("kept_hash")).distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.xxhash64("text") == F.col("kept_hash"))
-    return docs.join(kept, same, "left_semi")
+    same = F.col("doc.doc_id").eqNullSafe(F.col("kept_id")) & (F.xxhash64("doc.text") == F.col("kept_hash"))
+    return docs.select(F.struct("*").alias("doc")).join(kept, same, "left_semi").select("doc.*")
 
 
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:

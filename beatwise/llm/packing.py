@@ -38,7 +38,7 @@ MARK = "\x7f"
 #: one letter whose lower case depends on its neighbours, and the start of special tokens.
 WHOLE = (MARK, "\x1c", "\x1d", "\x1e", "\x1f", "\u03a3", "<|")
 #: Characters of texts whose words are looked up together, and words per call of the tokenizer.
-GROUP_CHARS, WORDS = 6_000_000, 20
+GROUP_CHARS, WORDS = 1_500_000, 20
 
 
 class WordIds:
@@ -116,9 +116,9 @@ class WordIds:
         coded = words.flatten().dictionary_encode()
         codes = self._find(coded.dictionary)[coded.indices.to_numpy()]
         length = self.sizes[codes]
-        ends = np.append(0, length.cumsum(dtype=np.int64))
-        starts = self.sizes.cumsum(dtype=np.int64) - self.sizes
-        ids = self.ids[np.repeat(starts[codes] - ends[:-1], length) + np.arange(ends[-1])]
+        ends = np.append(np.int32(0), length.cumsum(dtype=np.int32))
+        starts = self.sizes.cumsum(dtype=np.int32) - self.sizes
+        ids = self.ids[np.repeat(starts[codes] - ends[:-1], length) + np.arange(ends[-1], dtype=np.int32)]
         cuts = ends[words.offsets.to_numpy()]
         for odd, text, start, end in zip(whole, group, cuts, cuts[1:]):
             if odd:

@@ -54,13 +54,19 @@ def longest_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]] =
 
 
 def with_levels(pages: DataFrame) -> DataFrame:
-    """Add the registered domain and the suffix of ``host``."""
-    names = F.split("host", r"\.")
+    """Add the registered domain and the suffix of ``host``; its port belongs to neither.
+
+    An IP address has no levels above it, so it is its own domain and suffix.
+    """
+    name = F.regexp_replace("host", r":[0-9]*$", "")
+    names = F.split(name, r"\.")
     registry = (F.length(F.element_at(names, -1)) == 2) & F.try_element_at(names, F.lit(-2)).isin(*REGISTRY_NAMES)
-    depth = F.when(registry, 2).otherwise(1)
-    return pages.withColumn("suffix", F.substring_index("host", ".", -1)).withColumn(
-        "suffix", F.when(registry, F.substring_index("host", ".", -2)).otherwise(F.col("suffix"))
-    ).withColumn("domain", F.when(depth == 2, F.substring_index("host", ".", -3)).otherwise(F.substring_index("host", ".", -2)))
+    address = name.rlike(r"^(\[.*\]|[0-9]+(\.[0-9]+){3})$")
+
+    def last(plain: int) -> Column:
+        return F.when(address, name).when(registry, F.substring_index(name, ".", -plain - 1)).otherwise(F.substring_index(name, ".", -plain))
+
+    return pages.withColumns({"suffix": last(1), "domain": last(2)})
 
 
 def _strength(groups: DataFrame, mean: float) -> float:

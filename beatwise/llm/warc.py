@@ -3,7 +3,7 @@
 Headers are grouped by payload digest; the page with the smallest id keeps the payload
 and the others refer to it.  Archives are compressed text files whose records end with an
 empty line, which is just what Spark's text writer puts between rows, so they can go to
-any store that Spark writes to.
+any store that Spark writes to.  A file is one gzip stream, to be read from its start.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ from beatwise.sources.storage import new_run_folder
 
 #: Payloads below this many bytes are always written out.
 LEAST_BYTES = 100
-#: Records per archive file, so that a reader can hold one.
-RECORDS = 4000
+#: Records per archive file by the size of their payload, so that a reader can hold a file.
+RECORDS = ((0, 4000), (1 << 16, 64), (1 << 22, 1))
 CRLF = "\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -56,14 +56,14 @@ def _urn(column: str) -> Column:
 
 
 def write_archives(pages: DataFrame, path: str) -> None:
-    """Write one record per row of ``resolve_revisits`` under newly made headers."""
+    """Write one record per row of ``resolve_revisits`` under newly made headers, dated in UTC."""
     revisit = F.col("refers_to").isNotNull()
     body = F.when(revisit, "").otherwise(F.col("payload"))
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{CRLF}Content-Type: text/html; charset=utf-8{CRLF}Content-Length: "), F.col("payload_bytes"), F.lit(CRLF * 2))
     head = _lines(
         ("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
         ("WARC-Record-ID", _urn("page_id")),
-        ("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        ("WARC-Date", F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         ("WARC-Target-URI", F.col("url")),
         ("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.col("payload_digest"))),
         ("WARC-Refers-To", F.when(revisit, _urn("refers_to"))),
@@ -72,7 +72,13 @@ def write_archives(pages: DataFrame, path: str) -> None:
         ("Content-Length", F.octet_length(http) + F.octet_length(body)),
     )
     record = F.concat(F.lit(f"WARC/1.1{CRLF}"), head, F.lit(CRLF), http, body)
-    pages.select(record.alias("value")).write.option("lineSep", CRLF * 2).option("compression", "gzip").option("maxRecordsPerFile", RECORDS).text(path)
+    size = F.when(revisit, 0).otherwise(F.col("payload_bytes"))
+    longest = pages.agg(F.max("payload_bytes")).first()[0] or 0
+    for (least, records), (most, _) in zip(RECORDS, [*RECORDS[1:], (None, None)]):
+        if least == 0 or longest >= least:
+            part = pages.where((size >= least) & (F.lit(most is None) | (size < (most or 0))))
+            writer = part.select(record.alias("value")).write.mode("append" if least else "errorifexists")
+            writer.option("lineSep", CRLF * 2).option("compression", "gzip").option("maxRecordsPerFile", records).text(path)
 
 
 def parse_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:

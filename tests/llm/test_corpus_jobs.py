@@ -1,5 +1,6 @@
 """Corpus jobs against brute-force versions, on small rows that include odd ones."""
 
+import gzip
 import os
 import re
 import zlib
@@ -125,13 +126,55 @@ def test_mix_meets_targets_and_repeats(docs):
     assert mixing.share_targets([("a", 10), ("b", 100), (None, 0)]) == {None: 0.0, "a": 30.0, "b": 80.0}
 
 
+def test_mix_takes_words_close_to_the_targets(spark):
+    sizes = np.random.default_rng(4).integers(1, 60, 1500)
+    rows = [(i, " ".join(["w"] * int(n)), "abc"[i % 7 % 3]) for i, n in enumerate(sizes)]
+    found = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).toPandas()
+    for size, group in found.groupby("source_size"):
+        assert group.taken.sum() == pytest.approx(group.target.iloc[0], abs=60), size
+
+
+def test_pipeline_takes_odd_rows_through_all_stages(spark, tmp_path, rows):
+    """Rows with nulls, repeats and columns whose names the stages use themselves."""
+    more = "copies long, copy string, score string, lang_pred string, doc string, kept_id long, cluster string"
+    folder, whole = str(tmp_path), [*rows, rows[3], rows[3], (300, rows[20][1], None, "s1")]
+    docs = spark.createDataFrame([(*r, "x", "y", 1, "c", "s", "p", "d", 2, None) for r in whole], f"{SCHEMA}, {more}")
+    docs.write.parquet(f"{folder}/documents.parquet")
+    stage = docs
+    for name, function in corpus_pipeline.STAGES[:-1]:
+        stage = function(spark, stage, folder).checkpoint()
+        assert stage.columns == docs.columns, name
+        if name == "exact deduplication":
+            squeezed = ["".join(r["text"].split()) for r in stage.collect()]
+            assert len(squeezed) == len(set(squeezed)) == len({"".join((t or "").split()) for _, t, *_ in whole if re.search("[a-zA-Z]", t or "")})
+        if name == "near deduplication":
+            assert len([r for r in stage.collect() if (r["doc_id"] or 0) in range(100, 160)]) < 20
+    packed = corpus_pipeline.run(spark, folder)
+    taken = Counter(r["doc_id"] for r in stage.collect())
+    assert Counter(r["doc_id"] for r in packed.where("piece = 0").collect()) == taken
+    assert packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n > 4096").count() == 0
+
+
 def test_languages(spark):
     english, german = "the cat and the dog with this thing", "der Hund und die Katze mit dem Ding"
     train = [(i, " ".join(np.random.default_rng(i).permutation(t.split())), lang) for i, (t, lang) in enumerate([(english, "en"), (german, "de")] * 20)]
     model = language_id.train_languages(spark.createDataFrame(train, "doc_id long, text string, lang string"))
-    rows = [(1, "the dog and this", "x"), (2, "die Katze und der", "x"), (3, None, "x"), (4, "12 !", "x"), (5, "", "x")]
-    found = language_id.predict_languages(spark.createDataFrame(rows, "doc_id long, text string, lang_pred string"), model)
-    assert {r["doc_id"]: r["lang_pred"] for r in found.collect()} == {1: "en", 2: "de", 3: "und", 4: "und", 5: "und"}
+    rows = [(1, "the dog and this"), (2, "die Katze und der"), (3, None), (4, "12 !"), (5, ""), (6, "½ ² ①")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = docs.select("doc_id", language_id.predict_languages(F.col("text"), model, spark)["lang_pred"])
+    assert dict(map(tuple, found.collect())) == {1: "en", 2: "de", 3: "und", 4: "und", 5: "und", 6: "und"}
+
+
+def test_missing_languages_are_filled_in_and_stated_ones_stay(spark):
+    english, german = "the cat and the dog with this thing", "der Hund und die Katze mit dem Ding"
+    rows = [(i, t, lang, i, "x") for i, (t, lang) in enumerate([(english, "en"), (german, "de")] * 20)]
+    rows += [(100, "the dog and this", None, 1, "y"), (101, "die Katze und der", "und", 2, "y"), (102, german, "en", 3, "y"), (103, "12 ½", "en", 4, "y"), (104, None, "en", 5, "y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, score long, lang_pred string")
+    found = language_id.name_languages(docs)
+    assert found.columns == docs.columns
+    assert [tuple(r) for r in found.where("doc_id >= 100").orderBy("doc_id").select("doc_id", "lang", "score", "lang_pred").collect()] == [
+        (100, "en", 1, "y"), (101, "de", 2, "y"), (102, "en", 3, "y")
+    ]
 
 
 @pytest.mark.parametrize("label", [None, "und"])
@@ -174,6 +217,37 @@ def test_hosts_like_all_others_are_allowed(spark):
     assert {r["host"] for r in found.where("verdict = 'block'").collect()} == {"bad.org"}
 
 
+def test_ports_and_addresses_have_no_domain_of_their_own(spark):
+    hosts = ["a.example.com:8080", "example.com", "10.1.2.3", "10.9.2.3:80", "[::1]:80", "x.shop.co.uk:1", ""]
+    found = url_filter.with_levels(spark.createDataFrame([(h,) for h in hosts], "host string")).collect()
+    assert [(r["domain"], r["suffix"]) for r in found] == [
+        ("example.com", "com"), ("example.com", "com"), ("10.1.2.3", "10.1.2.3"), ("10.9.2.3", "10.9.2.3"), ("[::1]", "[::1]"), ("shop.co.uk", "co.uk"), ("", "")
+    ]
+
+
+def test_large_pages_fill_files_of_their_own(spark, tmp_path):
+    rows = [(i, "u", chr(97 + i) * size) for i, size in enumerate([200, 1 << 16, 1 << 22, 1 << 22, 300])]
+    path = f"{tmp_path}/warc"
+    found = warc.archive_pages(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1), path)
+    assert {r["page_id"]: r["payload_bytes"] for r in found.collect()} == {i: len(t) for i, _, t in rows}
+    assert len(list((tmp_path / "warc").glob("*.gz"))) == 4
+
+
+def test_archives_are_dated_in_utc(spark, tmp_path):
+    import datetime as dt
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        pages = spark.createDataFrame([(1, "u", "x")], "page_id long, url string, html string")
+        warc.write_archives(warc.resolve_revisits(pages), f"{tmp_path}/warc")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    ((head, _),) = warc.parse_records(b"".join(gzip.decompress(f.read_bytes()) for f in (tmp_path / "warc").glob("*.gz")))
+    written = dt.datetime.strptime(head["WARC-Date"], "%Y-%m-%dT%H:%M:%SZ")
+    assert abs(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None) - written) < dt.timedelta(minutes=10)
+
+
 def test_archives_round_trip(spark, tmp_path):
     page = "<p>ü\r\n\r\nWARC/1.1\r\n" * 20
     rows = [(3, "http://a/\r\nx", page), (1, None, page), (2, "u", "short"), (4, "u", "short"), (5, "u", None)]
@@ -218,7 +292,7 @@ def test_search_matches_brute_force(spark, monkeypatch):
     assert {tuple(r) for r in found.collect()} == expected
 
 
-def test_empty_tables(spark, empty):
+def test_empty_tables(spark, empty, tmp_path):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert packing.pack_documents(empty).count() == 0
     assert exact_dedup.find_copies(empty).count() == 0
@@ -226,6 +300,7 @@ def test_empty_tables(spark, empty):
     assert mixing.mix_sources(empty).count() == 0
     assert personal_data.find_personal_data(empty).count() == 0
     assert ngram_scores.score_texts(empty.withColumn("held_out", F.lit(False))).count() == 0
-    assert language_id.predict_languages(empty, language_id.train_languages(empty)).count() == 0
+    assert language_id.name_languages(empty).count() == 0
+    assert warc.archive_pages(pages, f"{tmp_path}/warc").count() == 0
     assert url_filter.judge_urls(pages, spark.createDataFrame([], "page_id long, bad int")).count() == 0
     assert vector_search.top_products(spark.createDataFrame([], "vec_id long, embedding array<float>"), F.lit(True)).count() == 0
