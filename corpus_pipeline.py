@@ -7,47 +7,49 @@ plan grows long.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from beatwise.llm.exact_dedup import drop_copies
-from beatwise.llm.language_id import UNKNOWN, predict_languages, train_languages, with_letters
-from beatwise.llm.mixing import mix_sources
+from beatwise.llm.language_id import name_languages
+from beatwise.llm.mixing import take_mix
 from beatwise.llm.near_dedup import drop_near_copies
 from beatwise.llm.packing import pack_documents
 from beatwise.llm.staging import staged, table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language: null, empty or without letters.
+    """Drop documents without a recognisable language (null, empty, no letters) and fill in ``lang`` where it is missing.
 
-    Where no document names its language there is none to recognise, and letters suffice.
+    Repeated rows stay as often as they came; other columns are passed on.
     """
-    model = train_languages(docs.where(F.col("lang") != UNKNOWN))
-    if not model.families:
-        return with_letters(docs)
-    found = predict_languages(docs, model, with_text=True)
-    return found.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    return name_languages(docs)
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of exact copies."""
+    """Keep one document of each group of exact copies: the longest original text, then the smallest id.
+
+    Null texts count as empty; of repeated rows one stays; other columns are passed on.
+    """
     return drop_copies(docs)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies.
+
+    Null texts and texts without words have no near copies and stay; other columns are passed on.
+    """
     return drop_near_copies(docs)
 
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until the sources have their target weights."""
-    copies = mix_sources(docs).groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("copies").alias("copies")).where("copies > 0")
-    taken = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("taken_id")))
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(*docs.columns)
+    """Repeat or leave out documents until the sources have their target weights.
+
+    Null is a source of its own.  Texts without words count for nothing and go.  Other columns are passed on.
+    """
+    return take_mix(docs)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place all documents in training sequences."""
+    """Place all documents in training sequences; a repeated row is packed each time it occurs."""
     return pack_documents(docs)
 
 
