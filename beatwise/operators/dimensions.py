@@ -193,6 +193,26 @@ def weather_scaffold(borough: DataFrame, start: str = CALENDAR_START, end: str =
     )
 
 
+def filled_weather(grid_weather: DataFrame, scaffold: DataFrame) -> DataFrame:
+    """The weather of every month and borough grid, gaps filled with that month's mean.
+
+    A cell's value is known when all its numeric readings give the same number.  A gap takes the mean
+    of the values known in that month over all cells, also those that serve no borough, or NULL when
+    there are none.  ``filled`` names the measures that were gaps.
+    """
+    cells = weather_cells(grid_weather)
+    known = {c: F.when(F.col(f"{c}_values") == 1, F.col(c)) for c in WEATHER_VARIABLES.values()}
+    cells = cells.select("date_key", "grid_id", *[value.alias(c) for c, value in known.items()])
+    means = cells.groupBy("date_key").agg(*[F.avg(c).alias(f"mean_{c}") for c in known])
+    return scaffold.join(cells, ["date_key", "grid_id"], "left").join(means, "date_key", "left").select(
+        digits_key("date_key", "grid_id", "long").alias("weather_id"),
+        "date_key",
+        "grid_id",
+        *[F.coalesce(c, f"mean_{c}").alias(c) for c in known],
+        F.array_compact(F.array(*[F.when(F.col(c).isNull(), c) for c in known])).alias("filled"),
+    )
+
+
 def label_dictionary(
     labels: DataFrame,
     label_col: str,

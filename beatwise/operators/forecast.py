@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from beatwise.functions import digits_key
+from beatwise.functions import digits_key, month_of, ratio, year_of
 from beatwise.operators.marts import CATEGORY_COLUMNS
 
 DEFAULT_K = 0.7530688
@@ -28,12 +28,6 @@ def next_month_key(key) -> F.Column:
     return F.when(k % 100 == 12, (F.floor(k / 100) + 1) * 100 + 1).otherwise(k + 1).cast("int")
 
 
-def add_months_key(key, n) -> F.Column:
-    k = F.col(key) if isinstance(key, str) else key
-    total = F.floor(k / 100) * 12 + (k % 100 - 1) + n
-    return (F.floor(total / 12) * 100 + total % 12 + 1).cast("int")
-
-
 def with_date_key(trend: DataFrame) -> DataFrame:
     return trend.withColumn("date_key", (F.col("year") * 100 + F.col("month")).cast("int"))
 
@@ -231,3 +225,28 @@ def fit_coefficient(trend: DataFrame) -> DataFrame:
         F.col("terms").cast("long").alias("terms"),
         F.sqrt(F.greatest(rss, F.lit(0.0)) / F.col("terms")).alias("rmse"),
     )
+
+
+def seasonal_forecast(history: DataFrame, last_month: int) -> DataFrame:
+    """Expected incidents of each borough and category in the twelve months after ``last_month``.
+
+    ``history`` holds a count for every ``borough``, ``type_cat`` and ``date_key`` up to that month.  A
+    borough's level is its monthly mean over the last twelve months.  The season is the whole city's:
+    how a category's incidents of a calendar month compare with its monthly mean, over all
+    complete years of the history.  Counts alone are used, and noise of single boroughs and
+    months averages out.
+    """
+    index = year_of("date_key") * 12 + month_of("date_key") - 1
+    last = last_month // 100 * 12 + last_month % 100 - 1
+    aged = history.withColumn("_age", F.lit(last) - index).withColumn("_month", index % 12)
+    level = aged.groupBy("borough", "type_cat").agg(F.coalesce(F.avg(F.when(F.col("_age") < 12, F.col("incidents"))), F.lit(0.0)).alias("level"))
+    years = aged.agg(F.floor((F.max("_age") + 1) / 12).alias("_years"))
+    complete = aged.join(F.broadcast(years)).filter(F.col("_age") < 12 * F.col("_years"))
+    monthly = complete.groupBy("type_cat", "_month").agg(F.sum("incidents").alias("n"))
+    mean = monthly.groupBy("type_cat").agg(F.avg("n").alias("mean"))
+    season = monthly.join(mean, "type_cat").select("type_cat", "_month", ratio("n", "mean").alias("season"))
+    ahead = level.withColumn("_at", F.explode(F.sequence(F.lit(last + 1), F.lit(last + 12)))).withColumn("_month", F.col("_at") % 12)
+    key = F.floor(F.col("_at") / 12) * 100 + F.col("_month") + 1
+    return ahead.join(season, ["type_cat", "_month"], "left").select(
+        "borough", "type_cat", key.cast("int").alias("date_key"), (F.col("level") * F.coalesce("season", F.lit(1.0))).alias("forecast")
+    )

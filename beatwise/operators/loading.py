@@ -165,22 +165,3 @@ def shared_ids(encoded: DataFrame) -> DataFrame:
         .filter(F.col("forces") > 1)
         .select("crime_id")
     )
-
-
-def split_shared_ids(encoded: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Separate incidents whose id occurs under two forces from the rest.
-
-    Returns ``(kept, quarantined)``; every row of a shared id goes to quarantine.
-    """
-    shared = shared_ids(encoded)
-    kept = encoded.join(shared, "crime_id", "left_anti")
-    quarantined = encoded.join(shared, "crime_id", "left_semi")
-    return kept, quarantined
-
-
-def combine_sources(frames: list[DataFrame]) -> DataFrame:
-    """Accumulate several forces' rows in one table."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out

@@ -89,6 +89,42 @@ def police_efficiency(counts: DataFrame, borough: DataFrame, population: DataFra
     )
 
 
+def efficiency_counts(counts: DataFrame, borough: DataFrame, population: DataFrame, weather: DataFrame) -> DataFrame:
+    """Incidents, warnings and penalties behind each row of :func:`police_efficiency`."""
+    rows = _with_dims(counts, borough, population, weather)
+    return rows.select("borough", "year", "month", F.col("crime_count").alias("crimes"), "warnings", "penalties")
+
+
+def revisions(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Borough-months whose counts differ between two states of the mart, with both states."""
+    keys, values = ["borough", "year", "month"], ("crimes", "warnings", "penalties")
+    before, after = (rows.select(*keys, *[F.col(v).alias(f"{state}_{v}") for v in values]) for rows, state in ((old, "old"), (new, "new")))
+    change = F.when(F.col("old_crimes").isNull(), "added").when(F.col("new_crimes").isNull(), "removed").otherwise("revised")
+    differs = ~F.struct(*[f"old_{v}" for v in values]).eqNullSafe(F.struct(*[f"new_{v}" for v in values]))
+    columns = [f"{state}_{v}" for v in values for state in ("old", "new")]
+    return before.join(after, keys, "full").filter(differs).select(*keys, change.alias("change"), *[F.col(c).cast("long").alias(c) for c in columns])
+
+
+def mix_adjusted(categorised: DataFrame, borough: DataFrame) -> DataFrame:
+    """Warnings and penalties per borough and year beside what its mix of crime types would give.
+
+    Each incident is expected to draw an action as often as its crime type does that year in the whole
+    city.
+    """
+    warning, penalty = action_flags()
+    cells = categorised.groupBy("borough_id", year_of("crime_date").alias("year"), "crime_type_id").agg(
+        F.count(F.lit(1)).alias("crimes"), F.count_if(warning | penalty).alias("actions")
+    )
+    city = cells.groupBy("year", "crime_type_id").agg(ratio(F.sum("actions"), F.sum("crimes")).alias("rate"))
+    sums = cells.join(city, ["year", "crime_type_id"]).groupBy("borough_id", "year").agg(
+        F.sum("crimes").alias("crimes"), F.sum("actions").alias("actions"), F.sum(F.col("crimes") * F.col("rate")).alias("expected")
+    )
+    names = borough.select("borough_id", F.col("borough_name").alias("borough"))
+    return sums.join(names, "borough_id").select(
+        "borough", "year", "crimes", "actions", "expected", ratio("actions", "expected").alias("efficiency_index")
+    )
+
+
 def category_counts(counts: DataFrame, borough: DataFrame, population: DataFrame) -> DataFrame:
     """Counts of the four categories per borough-month with population and weather key."""
     j = _with_dims(counts, borough, population, None)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beatwise.operators import analysis
+from beatwise.operators import analysis, marts, proximity
 from beatwise.plans.marts import borough_month_counts, categorised, trend_mart
 from beatwise.plans.pipeline import load_dim_crime
 from beatwise.plans.warehouse import open_warehouse
@@ -197,3 +197,15 @@ def outcome_transitions(spark: SparkSession, raw_dir: str) -> DataFrame:
     """How incidents move from their outcome at publication to their latest outcome."""
     wh = open_warehouse(spark, raw_dir)
     return analysis.outcome_transitions(wh.incident_facts, wh.dict_first_outcome, wh.dict_final_outcome)
+
+
+def mix_adjusted_efficiency(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Warnings and penalties per borough and year against what its mix of crime types would give."""
+    wh = open_warehouse(spark, raw_dir)
+    return marts.mix_adjusted(categorised(wh), wh.dim_borough)
+
+
+def near_repeats(spark: SparkSession, raw_dir: str, crime_type: str = "break-in") -> DataFrame:
+    """Whether incidents of a type are followed by others close by and soon after more often than by chance."""
+    wh = open_warehouse(spark, raw_dir)
+    return proximity.near_repeats(proximity.located_incidents(wh.clean_street, wh.shared_ids, crime_type))

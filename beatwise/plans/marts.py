@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from beatwise.functions.frames import run_concurrently
 from beatwise.operators import categories, forecast, marts
-from beatwise.plans.warehouse import Warehouse, open_warehouse
+from beatwise.plans.warehouse import Warehouse, WarehouseSettings, open_warehouse
 from beatwise.sources.storage import export_with_headers, new_run_folder, publish_view
 
 
@@ -244,3 +244,26 @@ def forecast_skill(spark: SparkSession, raw_dir: str, k: float = forecast.DEFAUL
         F.avg(F.abs("_fixed")).alias("mean_abs_error_fixed"),
         F.avg(F.abs("_fitted")).alias("mean_abs_error_fitted"),
     ).withColumn("k_fitted", F.lit(fitted).cast("double"))
+
+
+def mart_revisions(spark: SparkSession, raw_dir: str, t0: str = "2016-07-01T00:00:00", t1: str | None = None) -> DataFrame:
+    """Efficiency figures that changed between two publication times; by default up to the last one."""
+    def counts(until: str | None) -> DataFrame:
+        wh = open_warehouse(spark, raw_dir, WarehouseSettings(published_until=until))
+        return marts.efficiency_counts(borough_month_counts(wh), wh.dim_borough, wh.dim_population, wh.dim_weather)
+
+    return marts.revisions(counts(t0), counts(t1))
+
+
+def forecast_next_year(spark: SparkSession, raw_dir: str, last_month: int = 201612) -> DataFrame:
+    """Monthly incidents of the coming year per borough and category, from past counts alone."""
+    wh = open_warehouse(spark, raw_dir)
+    stems = F.explode(F.array(*[F.struct(F.lit(cat).alias("type_cat"), F.lit(f"{stem}_count").alias("of")) for cat, stem in marts.CATEGORY_COLUMNS]))
+    months = wh.dim_date.filter(F.col("date_key") <= last_month).select("date_key")
+    cells = wh.dim_borough.select("borough_id", F.col("borough_name").alias("borough")).join(F.broadcast(months)).select("*", stems.alias("c")).select("borough_id", "borough", "date_key", "c.*")
+    stems = [f"{stem}_count" for _, stem in marts.CATEGORY_COLUMNS]
+    counts = borough_month_counts(wh).select("borough_id", F.col("crime_date").alias("date_key"), *stems).unpivot(
+        ["borough_id", "date_key"], stems, "of", "incidents"
+    )
+    history = cells.join(counts, ["borough_id", "date_key", "of"], "left").fillna(0, "incidents")
+    return forecast.seasonal_forecast(history, last_month)

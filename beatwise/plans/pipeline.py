@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatwise.operators import categories, loading, quality
+from beatwise.operators import categories, dimensions, history, loading, quality
 from beatwise.operators.cleaning import CLEAN_OUTCOME_COLUMNS, CLEAN_STREET_COLUMNS
 from beatwise.plans.warehouse import PRIMARY_KEYS, Warehouse, open_warehouse
 from beatwise.sources.raw import RAW_TABLES, RawTables
@@ -93,6 +93,28 @@ def build_final_outcome_dictionary(spark: SparkSession, raw_dir: str) -> DataFra
     return open_warehouse(spark, raw_dir).dict_final_outcome
 
 
+def fill_weather_gaps(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The weather dimension without gaps, written beside the one that leaves them out."""
+    wh = open_warehouse(spark, raw_dir)
+    scaffold = dimensions.weather_scaffold(wh.dim_borough, wh.settings.calendar_start, wh.settings.calendar_end)
+    return wh.cached("dim_weather_filled", lambda: dimensions.filled_weather(wh.raw.grid_weather, scaffold))
+
+
+def outcome_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every incident's outcomes as dated periods, written as a table of the warehouse."""
+    wh = open_warehouse(spark, raw_dir)
+    return wh.cached("outcome_history", lambda: history.outcome_periods(wh.staged_outcomes))
+
+
+def load_ledger(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How many raw rows of each feed were loaded, and why the others were not."""
+    wh = open_warehouse(spark, raw_dir)
+    return history.row_ledger(
+        history.street_fates(wh.street_quarantine, wh.staged_street, wh.incidents_all, wh.shared_ids, wh.dim_geog, wh.dim_date),
+        history.outcome_fates(wh.staged_outcomes, wh.clean_outcomes, wh.incidents_all),
+    )
+
+
 def load_dim_crime(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Every encoded incident of both forces (before ids shared by forces are set aside)."""
     return loading.dim_crime(open_warehouse(spark, raw_dir).incidents_all)

@@ -241,16 +241,16 @@ _OPEN: dict[tuple, Warehouse] = {}
 _OPEN_LOCK = threading.Lock()
 
 
-def input_state(spark: SparkSession, raw_dir: str) -> tuple:
+def input_state(spark: SparkSession, raw_dir: str, extract_format: str = "parquet") -> tuple:
     """A fingerprint of the extracts' files, by name, size and time, without reading them."""
-    paths = [f"{raw_dir.rstrip('/')}/{name}.parquet" for name in RAW_TABLES]
+    paths = [f"{raw_dir.rstrip('/')}/{name}.{extract_format}" for name in RAW_TABLES]
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
     return tuple(files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
 
 
 def open_warehouse(spark: SparkSession, raw_dir: str, settings: WarehouseSettings = WarehouseSettings()) -> Warehouse:
     """The session's warehouse for ``raw_dir``, loaded again whenever the extracts change."""
-    key = (spark.sparkContext.applicationId, raw_dir.rstrip("/"), input_state(spark, raw_dir), settings)
+    key = (spark.sparkContext.applicationId, raw_dir.rstrip("/"), input_state(spark, raw_dir, settings.extract_format), settings)
     with _OPEN_LOCK:
         if key not in _OPEN:
             _OPEN[key] = build_warehouse(spark, raw_dir, new_run_folder(spark, "warehouse"), settings)

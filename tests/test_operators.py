@@ -162,11 +162,9 @@ def test_months_between_and_missing_outcome_months(spark):
     assert got["s"] == (None, None, 0)
 
 
-def test_shared_ids_are_quarantined(spark):
+def test_ids_of_two_forces_are_shared(spark):
     enc = spark.createDataFrame([("A", "x"), ("B", "x"), ("A", "y")], "source string, crime_id string")
-    kept, quarantined = loading.split_shared_ids(enc)
-    assert [r["crime_id"] for r in kept.collect()] == ["y"]
-    assert quarantined.count() == 2
+    assert [r["crime_id"] for r in loading.shared_ids(enc).collect()] == ["x"]
 
 
 def test_efficiency_ratios_follow_first_then_final_category(spark):
