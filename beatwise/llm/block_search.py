@@ -21,7 +21,7 @@ SCALE = 256
 #: Vectors in a block of an index, and queries that meet a block in one task.
 BLOCK, QUERIES = 1024, 1024
 #: Blocks that a query visits in the first round, and how this number grows from round to round.
-FIRST, GROWTH = 8, 8
+FIRST, GROWTH = 8, 100
 
 
 def whole_vectors(vectors: DataFrame, **more: Column) -> DataFrame:
@@ -149,10 +149,11 @@ def search_blocks(blocks: DataFrame, queries: DataFrame, home: DataFrame, bounds
     place = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("best"), "block"))
     left = open_(bounds.select("query", "block", "best")).join(home, ["query", "block"], "left_anti")
     left = staged(left.withColumn("place", place), "bounds")
-    start, end = 0, FIRST
-    while True:
+    most, start, end = left.agg(F.max("place")).first()[0] or 0, 0, FIRST
+    while start < most:
         due = staged(open_(left.where((F.col("place") > start) & (F.col("place") <= end))).select("query", "block"), "due")
         if not due.limit(1).count():
-            return top
+            break
         top = visit(due, top)
         start, end = end, end * GROWTH
+    return top
