@@ -1,8 +1,8 @@
 """Personal data in texts, found by rules and by weakly supervised labelers.
 
 Fixed rules find email addresses, IP addresses, card and phone numbers.  Looser patterns
-propose further spans, such as written-out addresses and phone numbers without a country
-code.  Labelers that look at a span's format, at lists of known values and at its context vote
+propose further spans, such as written-out addresses, phone numbers without a country code,
+and secrets: tokens, keys and passwords that give access to someone's account.  Labelers that look at a span's format, at lists of known values and at its context vote
 on every span, or abstain.  Expectation-maximisation estimates how reliable each labeler is
 without any labelled data, and a logistic classifier trained on the resulting
 probabilities decides which proposals are personal data.  All that is learned comes from
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +23,9 @@ from pyspark.sql import functions as F
 
 from beatwise.llm.staging import staged, table
 
-KINDS = ("email", "ip", "card", "phone")
+#: Kinds with a fixed rule, and all kinds.
+RULED = ("email", "ip", "card", "phone")
+KINDS = (*RULED, "secret")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 #: A match never starts inside a run of digits, which keeps long runs linear.
@@ -30,24 +33,35 @@ IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
-#: Looser patterns that propose spans.
+#: Looser patterns that propose spans.  Where a hint is given, only its surroundings are searched.
 PROPOSALS = (
-    ("email", re.compile(r"(?<![\w.%+-])[\w.%+-]{1,64} ?[(\[] ?at ?[)\]] ?[A-Za-z0-9-]{1,63}(?: ?(?:\.|[(\[] ?dot ?[)\]]) ?[A-Za-z0-9-]{1,63}){1,8}"), re.compile(r"[(\[] ?at ?[)\]]")),
+    ("email", re.compile(r"(?<![\w.%+-])[\w.%+-]{1,64} ?[(\[] ?at ?[)\]] ?[A-Za-z0-9-]{1,63}(?: ?(?:\.|[(\[] ?dot ?[)\]]) ?[A-Za-z0-9-]{1,63}){1,8}", re.I), re.compile(r"[(\[] ?at ?[)\]]", re.I)),
     ("phone", re.compile(r"(?<![\w+.-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![\w-])"), None),
+    ("phone", re.compile(r"(?<![\w+.-])(?:\(0[0-9]{1,4}\)|0[0-9]{1,4})[ /-][0-9]{2,4}(?:[ -]?[0-9]{2,4}){1,3}(?![\w-])"), None),
     ("ip", re.compile(r"(?<![\w:])(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}(?![\w:])"), re.compile(r"[0-9A-Fa-f]:[0-9A-Fa-f]{1,4}:[0-9A-Fa-f]")),
+    ("secret", re.compile(r"(?<![\w+/-])(?=[A-Za-z_+/-]{0,199}[0-9])[\w+/-]{20,200}(?![\w+/-])", re.A), None),
 )
 #: Words before a span that speak for its kind, and words that speak against personal data.
 CUES = {
-    "email": re.compile(r"\b(e-?mail|mail|contact|write|address)\b", re.I),
-    "ip": re.compile(r"\b(ip|host|client|login|address|from)\b", re.I),
-    "card": re.compile(r"\b(card|visa|mastercard|payment|credit|debit)\b", re.I),
-    "phone": re.compile(r"\b(phone|tel|call|mobile|cell|fax|contact|reach)\b", re.I),
+    "email": re.compile(r"\b(e-?mail|mail|contact|write|address|reach|correo|courriel|kontakt)\b", re.I),
+    "ip": re.compile(r"\b(ip|ipv[46]|host|client|login|address|from|visitor|remote)\b", re.I),
+    "card": re.compile(r"\b(card|visa|mastercard|amex|payment|credit|debit|karte|carte|tarjeta)\b", re.I),
+    "phone": re.compile(r"\b(phone|tel|telephone|call|mobile|cell|fax|contact|reach|whatsapp|telefon|handy|t[eé]l[eé]fono?)\b", re.I),
+    "secret": re.compile(r"(token|secret|passw(or)?d|pwd|credentials?|bearer|auth\w*|(api|access|private)[_ -]?key)\b", re.I),
 }
-COUNTER_CUES = re.compile(r"\b(version|isbn|order|invoice|serial|part|model|ticket|example)\b", re.I)
-#: Top-level domains, card prefixes and country codes that are in wide use.
-DOMAINS = frozenset(("com", "org", "net", "edu", "gov", "io", "de", "fr", "es", "uk", "it", "nl", "eu", "info"))
-CARD_PREFIXES = ("34", "37", "4", "51", "52", "53", "54", "55", "6011", "65")
-COUNTRIES = ("1", "33", "34", "39", "44", "49", "7", "81", "86", "91")
+COUNTER_CUES = re.compile(
+    r"\b(version|isbn|issn|order|invoice|serial|part|model|ticket|example|commit|checksum|digest|revision|sha-?(1|256|512)|md5|uuid|doi|https?)\b", re.I
+)
+#: Top-level domains besides those of countries (two letters), card prefixes and country codes that are in wide use.
+DOMAINS = frozenset(("com", "org", "net", "edu", "gov", "mil", "int", "info", "biz", "name", "app", "dev", "online", "shop", "site"))
+CARD_PREFIXES = ("34", "35", "36", "37", "38", "4", "51", "52", "53", "54", "55", "6011", "62", "65")
+COUNTRIES = ("1", "20", "27", "30", "31", "32", "33", "34", "351", "353", "358", "36", "39", "40", "41", "420", "43", "44", "45", "46", "47", "48", "49", "52", "54", "55", "57", "60", "61", "62", "63", "64", "65", "66", "7", "81", "82", "84", "86", "90", "91", "92", "971", "972")
+#: Openings that services give their keys, and lengths of keys in hexadecimal digits.
+KEY_PREFIXES = ("AKIA", "ASIA", "AIza", "ghp_", "gho_", "glpat-", "sk-", "sk_", "pk_", "xox", "eyJ")
+KEY_LENGTHS = (32, 40, 48, 64, 128)
+HEX = re.compile(r"[0-9a-f]+|[0-9A-F]+")
+#: A value that is assigned to a name, as in ``name = "value"``.
+ASSIGNED = re.compile(r"\w[\"']?\s?[=:]\s?[\"']?$")
 #: Characters before a span in which cue words count.
 CONTEXT = 40
 
@@ -88,35 +102,57 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def proposed_spans(text: str, base: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
-    """Spans of the looser patterns that don't overlap any base span."""
-    taken = sorted((start, end) for _, start, end in base)
-    found = []
+    """Spans of the looser patterns that overlap neither base spans nor each other."""
+    found: list[tuple[str, int, int]] = []
     for kind, pattern, hint in PROPOSALS:
+        starts, ends = [], []
+        for start, end in sorted((s, e) for _, s, e in base + found):
+            if ends and start < ends[-1]:
+                ends[-1] = max(ends[-1], end)
+            else:
+                starts.append(start)
+                ends.append(end)
         places = [(max(0, m.start() - 66), m.end() + 600) for m in hint.finditer(text)] if hint else [(0, len(text))]
         end = 0
         for low, high in places:
             for m in pattern.finditer(text, max(low, end), high):
                 end = m.end()
-                if not any(s < m.end() and m.start() < e for s, e in taken):
+                after = bisect_right(ends, m.start())
+                if after == len(ends) or starts[after] >= end:
                     found.append((kind, *m.span()))
     return found
 
 
+def looks_like_key(span: str) -> bool:
+    """Whether a service may have issued the string as a key: by its opening, its length, or its mix of characters."""
+    if HEX.fullmatch(span):
+        return len(span) in KEY_LENGTHS
+    changes = sum(a.isdigit() != b.isdigit() or a.isupper() != b.isupper() for a, b in zip(span, span[1:]))
+    return span.startswith(KEY_PREFIXES) or changes * 4 > len(span)
+
+
 def votes(text: str, kind: str, start: int, end: int, base: bool) -> str:
-    """One letter per labeler: y, n, or - for abstaining."""
+    """One letter per labeler: y, n, or - for abstaining.
+
+    The labelers look at the span's rule (for secrets: whether it is assigned to a name), at lists of known
+    values, at the words before the span, and at how varied its characters are.
+    """
     span, before = text[start:end], text[max(0, start - CONTEXT) : start]
-    digits = "".join(x for x in span if x in "0123456789")
+    digits, rule = "".join(x for x in span if x in "0123456789"), "y" if base else "-"
     if kind == "email":
-        known = span.rpartition(".")[2].strip(" )]").lower() in DOMAINS
+        ending = span.rpartition(".")[2].rpartition(" ")[2].strip(" )]").lower()
+        known = ending in DOMAINS or len(ending) == 2
     elif kind == "card":
         known = digits.startswith(CARD_PREFIXES)
     elif kind == "phone":
-        known = digits.startswith(COUNTRIES) if span[0] == "+" else digits[0] not in "01"
+        known = digits.startswith(COUNTRIES) if span[0] == "+" else 9 <= len(digits) <= 12 and digits[0] != "1" and digits[:2] != "00"
+    elif kind == "secret":
+        known, rule = looks_like_key(span), "y" if ASSIGNED.search(before) else "n"
     else:
         known = not digits.startswith(("0", "127", "255"))
     cue = "n" if COUNTER_CUES.search(before) else "y" if CUES[kind].search(before) else "-"
-    varied = "-" if kind == "email" or len(set(digits)) > 3 else "n"
-    return ("y" if base else "-") + ("y" if known else "n") + cue + varied
+    varied = "-" if kind == "email" or len(set(span if kind == "secret" else digits)) > (9 if kind == "secret" else 3) else "n"
+    return rule + ("y" if known else "n") + cue + varied
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,8 +204,8 @@ def train_classifier(rows: list[tuple[str, str, int]]) -> dict[tuple[str, str],
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Spans of personal data in every document, as ``kind:start:end`` in code points.
 
-    Counts and the digest cover what the fixed rules find; ``spans`` also holds what the
-    classifier accepts.  Null texts count as empty.  Each row is treated on its own, repeated
+    The digest and the counts of ruled kinds cover what the fixed rules find; ``spans`` also holds
+    what the classifier accepts, ``n_secret`` counts its secrets and ``n_spans`` all spans.  Null texts count as empty.  Each row is treated on its own, repeated
     rows too, and other columns are ignored.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -186,11 +222,15 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
                 base = [x for x in spans if x[3]]
                 every = [x for x in spans if x[3] or classifier[KINDS[x[0]], x[4]] >= 0.5]
                 base_text, text = (",".join(f"{KINDS[k]}:{s}:{e}" for k, s, e, *_ in xs) for xs in (base, every))
-                rows.append([*(sum(x[0] == k for x in base) for k in range(4)), hashlib.sha256(base_text.encode()).hexdigest(), text])
-            columns = [pa.array([r[i] for r in rows], pa.int64() if i < 4 else pa.string()) for i in range(6)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", *(f"n_{k}" for k in KINDS), "base_sha256", "spans"])
-
-    return found.mapInArrow(decide, f"doc_id {kind}, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string")
+                counts = [sum(x[0] == k for x in every if x[3] or KINDS[k] not in RULED) for k in range(len(KINDS))]
+                rows.append([*counts[: len(RULED)], hashlib.sha256(base_text.encode()).hexdigest(), text, *counts[len(RULED) :], len(every)])
+            columns = [pa.array([r[i] for r in rows], t) for i, t in enumerate(kinds)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", *names])
+
+    names = [*(f"n_{k}" for k in RULED), "base_sha256", "spans", "n_secret", "n_spans"]
+    kinds = [pa.string() if n in ("base_sha256", "spans") else pa.int64() for n in names]
+    fields = ", ".join(f"{n} {'string' if k == pa.string() else 'long'}" for n, k in zip(names, kinds))
+    return found.mapInArrow(decide, f"doc_id {kind}, {fields}")
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,10 @@
 """Corpus jobs against brute-force versions, on small rows that include odd ones."""
 
 import gzip
+import hashlib
 import os
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 from math import log10
@@ -198,6 +200,56 @@ def test_classifier_accepts_spans_that_labelers_agree_on():
     assert found["phone", "yyy-"] > 0.5 > found["phone", "-nnn"]
 
 
+def test_personal_data_equals_plain_patterns_and_adds_to_them(spark):
+    # All names, numbers and keys are made up for the test.
+    key = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b"
+    added = {
+        0: [("email", "jo.doe (at) mail (dot) example.org")],
+        1: [("phone", "(555) 234-0199")],
+        2: [("secret", key)],
+        3: [],
+        4: [],
+        5: [("phone", "030 2345 6789")],
+    }
+    texts = [
+        "write to jo.doe (at) mail (dot) example.org soon",
+        "call (555) 234-0199 or +1 (555) 010-9998",
+        f'token = "{key}" for a@b.example.com',
+        f"see commit {key} of 01-02-2020, https://example.com/2020/05/a-long-title-with-words",
+        "550e8400-e29b-41d4-a716-446655440000 and 1.2.3.400 and 4111 1111 1111 1112",
+        "Telefon 030 2345 6789, Karte 4111 1111 1111 1111",
+        None,
+        "",
+    ]
+    common = [f"mail x{i}@mail.example.com from 10.1.2.{i} card 4111-1111-1111-1111 phone +1 (555) 010-{1000 + i}" for i in range(40)]
+    texts += common + common[:1]
+    plain = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(x) <= 255 for x in m.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 13 <= len(re.sub(r"\D", "", m)) <= 19 and personal_data.luhn(re.sub(r"\D", "", m))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(re.sub(r"\D", "", m)) <= 15),
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = personal_data.find_personal_data(docs).collect()
+    assert len(found) == len(texts)
+    for r in found:
+        text = texts[r["doc_id"]] or ""
+        base = [f"{kind}:{m.start()}:{m.end()}" for kind, (pattern, good) in plain.items() for m in re.finditer(pattern, text) if good(m[0])]
+        assert r["base_sha256"] == hashlib.sha256(",".join(base).encode()).hexdigest()
+        assert [r[f"n_{kind}"] for kind in plain] == [sum(x.startswith(kind) for x in base) for kind in plain]
+        spans = [x.split(":") for x in r["spans"].split(",") if x]
+        more = [(kind, text[int(s) : int(e)]) for kind, s, e in spans if f"{kind}:{s}:{e}" not in base]
+        assert len(spans) == len(base) + len(more) == r["n_spans"]
+        assert more == added.get(r["doc_id"], [])
+
+
+def test_proposals_stay_fast_on_long_texts():
+    for text in ("a1" * 300_000, "12 " * 200_000, "1.2.3.4 (555) 234-0199 " * 20_000):
+        start = time.monotonic()
+        personal_data.proposed_spans(text, personal_data.base_spans(text))
+        assert time.monotonic() - start < 20
+
+
 def test_url_parts_and_rules(spark):
     urls = ["https://A.Example.com/en/x?q", "http://www.example.com/en/", "https://x.net/fr/1#a", "nothing", None, "ftp://notexample.com", "a://b.co.uk/x"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
