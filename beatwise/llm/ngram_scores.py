@@ -31,7 +31,7 @@ from beatwise.llm.staging import staged, table
 #: Weight of the single-word probability, in occurrences.
 WEIGHT = 500.0
 #: Tokens in a block, and bytes of text per shard.
-BLOCK_TOKENS, SHARD_BYTES = 3_000_000, 16_000_000
+BLOCK_TOKENS, SHARD_BYTES = 2_000_000, 16_000_000
 #: Steps of the quantised logarithms, per power of ten.
 STEPS = 4096
 WORDS, PAIRS = 0, 1
@@ -144,6 +144,16 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield flush()
 
 
+def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Half of the first word's hash, then 32 bits mixed from both whole hashes.
+
+    Words that agree in the first half share a list of successors, but not the successors' own keys.
+    """
+    mixed = (first * np.uint64(0xBF58476D1CE4E5B9)) ^ second
+    mixed = (mixed ^ (mixed >> np.uint64(31))) * np.uint64(0x94D049BB133111EB)
+    return (first & np.uint64(0xFFFFFFFF00000000)) | (mixed >> np.uint64(32))
+
+
 class Block:
     """A block's distinct words and pairs, in the order in which shards get them."""
 
@@ -155,8 +165,7 @@ class Block:
         before = np.concatenate([[0], self.codes[:-1]]).astype(np.int64)
         pairs, self.pair = np.unique(before * len(self.hashes) + self.codes, return_inverse=True)
         first, second = np.divmod(pairs, len(self.hashes))
-        short = self.hashes >> np.uint64(32)
-        self.keys = {WORDS: self.hashes, PAIRS: (short[first] << np.uint64(32)) | short[second]}
+        self.keys = {WORDS: self.hashes, PAIRS: pair_keys(self.hashes[first], self.hashes[second])}
         self.parts = {}
         for level, keys in self.keys.items():
             shard = ((keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)) % np.uint64(shards)

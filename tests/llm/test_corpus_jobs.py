@@ -310,6 +310,15 @@ def test_archives_round_trip(spark, tmp_path):
     }
 
 
+def test_words_with_half_a_hash_in_common_keep_their_own_pairs():
+    first = np.array([0xABCDEF0100000001, 0xABCDEF0100000002, 0xABCDEF0100000001], np.uint64)
+    second = np.array([0x1234567800000001, 0x1234567800000001, 0x1234567800000002], np.uint64)
+    keys = ngram_scores.pair_keys(first, second)
+    assert len(set(keys.tolist())) == 3 and len(set((keys >> np.uint64(32)).tolist())) == 1
+    trie = ngram_scores.PairTrie(np.sort(keys), np.array([1, 10, 100]))
+    assert trie.lookup(np.sort(keys)).tolist() == [1, 1 + ngram_scores.STEPS, 1 + 2 * ngram_scores.STEPS]
+
+
 def test_scores_match_direct_counts(spark):
     rows = [(i, " ".join(words(i, 30)).upper() if i % 5 else None, i % 4 == 0) for i in range(40)]
     tokens = {i: [*(t or "").lower().split(), None] for i, t, _ in rows}
