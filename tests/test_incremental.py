@@ -2,8 +2,10 @@
 
 from pyspark.sql import functions as F
 
+from beatwise.operators import cleaning, dimensions
 from beatwise.plans import incremental
 from beatwise.plans.warehouse import open_warehouse
+from beatwise.streaming.state import VersionedState
 from conftest import data_dir
 
 COLS = ["source", "crime_id", "crime_type_id", "first_outcome_id", "final_outcome_id", "crime_date", "lsoa_code"]
@@ -38,15 +40,44 @@ def test_increment_of_nothing_changes_nothing(spark):
     assert _same(inc.select(COLS), incremental.incident_rows(wh0).select(COLS))
 
 
-def test_outcome_upsert_matches_full_and_is_idempotent(spark):
+def test_outcome_upsert_matches_full_and_is_idempotent(spark, tmp_path):
     raw = data_dir("sf0.01")
     t0, t1 = incremental.default_watermarks(spark, raw)
-    up = incremental.outcome_upsert(spark, raw, t0, t1)
+    target = str(tmp_path / "incidents")
+    up = incremental.outcome_upsert(spark, raw, t0, t1, target)
     full = open_warehouse(spark, raw).incidents_all.select("source", "crime_id", "final_outcome_id", "outcome_date", "months_between")
     assert _same(up.drop("changed"), full)
     assert up.filter("changed").count() > 0
-    again = incremental.outcome_upsert(spark, raw, t1, t1)
+    again = incremental.outcome_upsert(spark, raw, t0, t1, target)
     assert again.filter("changed").count() == 0
+    assert _same(again.drop("changed"), full)
+
+
+def test_only_incidents_with_another_outcome_are_flagged(spark, tmp_path):
+    state = VersionedState(spark, str(tmp_path / "state"))
+    outcome = "source string, crime_id string, month_key int, outcome_type string"
+    first = spark.createDataFrame([("F", "a", 201501, "Under investigation"), ("F", "b", 201501, "Under investigation")], outcome)
+    latest = cleaning.clean_outcomes(first)
+    rows = [("F", "a", 201412, 201501, 1), ("F", "b", 201412, 201501, 1), ("F", "c", 201412, None, None)]
+    incidents = spark.createDataFrame(rows, "source string, crime_id string, crime_date int, outcome_date int, months_between int")
+    finals = dimensions.final_outcome_dictionary(latest)
+    code = {r["final_outcome"]: r["final_outcome_id"] for r in finals.collect()}
+    started = F.when(F.col("crime_id") == "c", code.get("None", 0)).otherwise(code["Under investigation"]).cast("int")
+    for name, table in (
+        ("outcomes", latest), ("dict_final_outcome", finals),
+        ("incidents", incidents.withColumn("final_outcome_id", started).withColumn("changed", F.lit(False))),
+    ):
+        table.write.parquet(f"{state.folder(0)}/{name}")
+    state.commit(0)
+    # An earlier update of a, a new one of b in a label unknown so far, the first one of c, and one of no incident.
+    updates = [("F", "a", 201412, "Caution"), ("F", "b", 201503, "Charged"), ("F", "c", 201502, "Under investigation"), ("F", "x", 201502, "Charged")]
+    updates = spark.createDataFrame(updates, outcome)
+    for changed in ({"b", "c"}, set()):
+        merged = incremental.merge_outcome_updates(state, updates)
+        label = {r["final_outcome_id"]: r["final_outcome"] for r in state.table("dict_final_outcome").collect()}
+        found = {r["crime_id"]: (label[r["final_outcome_id"]], r["outcome_date"], r["months_between"]) for r in merged.collect()}
+        assert found == {"a": ("Under investigation", 201501, 1), "b": ("Charged", 201503, 3), "c": ("Under investigation", 201502, 2)}
+        assert {r["crime_id"] for r in merged.filter("changed").collect()} == changed
 
 
 def test_append_each_force_then_reload_appends_nothing(spark, tmp_path):
