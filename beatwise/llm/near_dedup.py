@@ -3,7 +3,9 @@
 A document is the set of its five-word shingles.  One permutation scatters the shingles
 over a circle; a second one orders the circle's places, and shifting it by 0, 1, 2, ...
 places yields all coordinates of the signature.  Documents that agree in a band of
-coordinates are candidates.
+coordinates meet, and those whose whole signatures are alike are candidates.  Without that
+second look a common line would chain unrelated documents into clusters that grow faster
+than the corpus.
 
 Candidates are gathered into clusters, and similarity is confirmed inside a cluster on
 the full sets.  A large cluster is split into blocks that share some anchor documents:
@@ -31,6 +33,13 @@ SHINGLE = 5
 SIMILAR = 75
 #: Of two documents with that similarity, one pair in 200,000 shares none of the bands.
 BANDS, ROWS = 32, 4
+#: Candidates agree in so many of the coordinates; of two documents with that similarity, fewer
+#: than one pair in a million doesn't.
+ALIKE = 70
+#: Of a band that more documents share, only those that share a second band as well meet.
+CROWD = 1024
+#: Documents whose shingles a task holds at once.
+SLICE = 1000
 #: A cluster is split once it has more than so many shingles and documents a block.
 BLOCK_SHINGLES, BLOCK_DOCS = 16_000, 64
 ANCHORS = 16
@@ -89,23 +98,67 @@ def _digest(found: np.ndarray) -> bytes | None:
     return hashlib.blake2b(found.tobytes(), digest_size=16).digest() if len(found) else None
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(at, SLICE) for batch in batches for at in range(0, batch.num_rows, SLICE))
+
+
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sizes, digests, bands = [], [], []
+    for batch in _slices(batches):
+        sizes, digests, bands, signatures = [], [], [], []
         for text in batch.column("text"):
             found = shingles(text.as_py())
+            lowest = signature(found)
             sizes.append(len(found))
             digests.append(_digest(found))
-            bands.append(band_keys(signature(found)) if len(found) else [])
+            bands.append(band_keys(lowest) if len(found) else [])
+            signatures.append(lowest.astype(np.uint8).tobytes())
         yield pa.RecordBatch.from_arrays(
-            [*(batch.column(c) for c in ("doc_id", "row", "text_hash")), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-            ["doc_id", "row", "text_hash", "n_shingles", "digest", "bands"],
+            [
+                *(batch.column(c) for c in ("doc_id", "row", "text_hash")), pa.array(sizes, pa.int64()),
+                pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64())), pa.array(signatures, pa.binary()),
+            ],
+            ["doc_id", "row", "text_hash", "n_shingles", "digest", "bands", "signature"],
         )
 
 
+def alike(signatures: np.ndarray) -> np.ndarray:
+    """For each row of coordinates the first row that it is alike with, directly or through others."""
+    first, left = np.arange(len(signatures)), np.arange(len(signatures))
+    while len(left):
+        root, left = left[0], left[1:]
+        reached = [root]
+        while reached and len(left):
+            near = (signatures[left] == signatures[reached.pop()]).sum(1) >= ALIKE
+            reached.extend(left[near])
+            first[left[near]] = root
+            left = left[~near]
+    return first
+
+
+def _alike_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Edges that join the documents with like signatures among the ``members`` of each row."""
+    for batch in batches:
+        members = batch.column("members")
+        sizes = members.value_lengths().to_numpy()
+        members = members.flatten()
+        nodes = members.field("node").to_numpy()
+        signatures = np.frombuffer(b"".join(members.field("signature").to_pylist()), np.uint8).reshape(len(nodes), -1)
+        starts = sizes.cumsum() - sizes
+        first = np.repeat(starts, sizes)
+        near = np.concatenate([
+            (signatures[at : at + SLICE] == signatures[first[at : at + SLICE]]).sum(1) >= ALIKE for at in range(0, len(nodes), SLICE)
+        ])
+        first = np.where(near, first, np.arange(len(nodes)))
+        for i in np.flatnonzero((np.add.reduceat(near, starts, dtype=np.int64) < sizes) & (sizes > 2)):
+            own = slice(starts[i], starts[i] + sizes[i])
+            first[own] = starts[i] + alike(signatures[own])
+        joined = np.flatnonzero(first != np.arange(len(nodes)))
+        yield pa.RecordBatch.from_arrays([pa.array(nodes[joined]), pa.array(nodes[first[joined]])], ["a", "b"])
+
+
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Full sets of the candidates; rows that merely share a candidate's id and hash go."""
-    for batch in batches:
+    for batch in _slices(batches):
         found = [shingles(x.as_py()) for x in batch.column("text")]
         same = [i for i, x in enumerate(found) if _digest(x) == batch.column("digest")[i].as_py()]
         yield pa.RecordBatch.from_arrays(
@@ -167,34 +220,54 @@ def _confirmed(sets: DataFrame) -> DataFrame:
     return part.select(F.col("node").alias("a"), F.col("label").alias("b")).union(more)
 
 
+def _shared(keys: DataFrame) -> DataFrame:
+    """Rows (``node``, ``key``) whose key other nodes have too, with their number and the smallest node."""
+    sizes = keys.groupBy("key").agg(F.min("node").alias("pivot"), F.count("*").alias("n")).where("n > 1")
+    return staged(keys.join(sizes, "key"), "shared-keys")
+
+
+def candidates(nodes: DataFrame) -> DataFrame:
+    """Edges (``a``, ``b``) that join the documents (``node``, ``bands``, ``signature``) that may be similar.
+
+    Documents that share a band meet.  Where more than ``CROWD`` do, they meet those that share a
+    second band with them; if these are still too many, all of them are joined unseen.
+    """
+    bands = _shared(nodes.select("node", F.explode("bands").alias("key")))
+    second = F.explode(F.filter("bands", lambda x: x != F.col("key"))).alias("second")
+    pairs = bands.where(F.col("n") > CROWD).select("node", "key").join(nodes, "node").select("node", "key", second)
+    pairs = _shared(pairs.select("node", F.xxhash64(F.least("key", "second"), F.greatest("key", "second")).alias("key")).distinct())
+    met = bands.where(F.col("n") <= CROWD).union(pairs.where(F.col("n") <= CROWD)).select("node", "key")
+    members = met.join(nodes.select("node", "signature"), "node").groupBy("key").agg(F.collect_list(F.struct("node", "signature")).alias("members"))
+    unseen = pairs.where((F.col("n") > CROWD) & (F.col("node") != F.col("pivot"))).select(F.col("node").alias("a"), F.col("pivot").alias("b"))
+    return members.select("members").mapInArrow(_alike_members, "a long, b long").union(unseen)
+
+
 def _grouped(docs: DataFrame) -> DataFrame:
     """The columns of :func:`near_copies` and ``text_hash``, which tells rows without an id apart."""
     hashed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     numbered = hashed.withColumn("row", F.monotonically_increasing_id())
     kind = docs.schema["doc_id"].dataType.simpleString()
     features = staged(
-        numbered.mapInArrow(_features, f"doc_id {kind}, row long, text_hash long, n_shingles long, digest binary, bands array<long>"), "features"
+        numbered.mapInArrow(_features, f"doc_id {kind}, row long, text_hash long, n_shingles long, digest binary, bands array<long>, signature binary"), "features"
     )
     copies = features.where("digest is not null").groupBy("digest").agg(F.min("row").alias("first"), F.count("*").alias("n")).where("n > 1")
     nodes = staged(
         features.join(copies.drop("n"), "digest", "left").withColumn("node", F.coalesce("first", "row")).drop("first"), "nodes"
     )
-    bands = nodes.where("row = node").select("node", F.explode("bands").alias("band"))
-    buckets = bands.groupBy("band").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).where("pivot < last")
-    near = bands.join(buckets, "band").where("node != pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b"))
+    near = candidates(nodes.where("row = node").select("node", "bands", "signature"))
     clusters = connected_components(near).withColumnRenamed("label", "cluster")
 
-    candidates = nodes.where("row = node").join(clusters, "node").select(
+    clustered = nodes.where("row = node").join(clusters, "node").select(
         F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), "node", "digest", "cluster"
     )
     same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))
     sets = staged(
-        hashed.join(candidates, same).select("text", "node", "cluster", "digest")
+        hashed.join(clustered, same).select("text", "node", "cluster", "digest")
         .mapInArrow(_sets, "node long, cluster long, n long, shingles binary").dropDuplicates(["node"]),
         "shingle-sets",
     )
     parts = connected_components(_confirmed(sets))
-    joined = nodes.drop("bands", "digest").join(parts, "node", "left").withColumn("part", F.coalesce("label", "node"))
+    joined = nodes.drop("bands", "digest", "signature").join(parts, "node", "left").withColumn("part", F.coalesce("label", "node"))
     joined = staged(joined.select("doc_id", "text_hash", "n_shingles", "part"), "parts")
     least = joined.groupBy("part").agg(
         F.min("doc_id").alias("least"), F.min("text_hash").alias("least_hash"), F.count("*").alias("n")

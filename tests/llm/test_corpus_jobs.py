@@ -110,6 +110,18 @@ def test_near_copies_match_all_pairs(spark, monkeypatch):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) and r["n_shingles"] == len(sets[r["doc_id"]]) for r in found)
 
 
+@pytest.mark.parametrize("crowd", [1024, 5])
+def test_a_common_line_makes_no_candidates(spark, monkeypatch, crowd):
+    compared, confirmed = [], near_dedup._confirmed
+    monkeypatch.setattr(near_dedup, "CROWD", crowd)
+    monkeypatch.setattr(near_dedup, "_confirmed", lambda sets: compared.append(sets.count()) or confirmed(sets))
+    line, own = words(1, 24), {i: [f"{w}{i}" for w in words(i, 20)] for i in range(2, 60)}
+    texts = {i: " ".join([*own[i], *line]) for i in own} | {100 + i: " ".join([*own[i], *line, "end"]) for i in range(2, 8)}
+    found = near_dedup.near_copies(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {i: i - 100 if i > 100 else i for i in texts}
+    assert 12 <= compared[0] < 20
+
+
 def test_near_copies_without_an_id(spark):
     base, other = words(1, 150), words(2, 150)
     texts = [(None, base), (7, base), (8, [*base, "one"]), (None, [*base, "two"]), (None, other), (None, [*other, "three"])]
