@@ -7,6 +7,7 @@ from beatwise.functions.columns import (
     months_apart,
     norm_label,
     ratio,
+    repeated_keys,
     utc_days,
     utc_month_key,
     year_of,
@@ -15,5 +16,5 @@ from beatwise.functions.columns import (
 
 __all__ = [
     "blank_to_null", "digits_key", "month_key", "months_apart", "norm_label", "ratio",
-    "utc_days", "utc_month_key", "year_of", "month_of",
+    "repeated_keys", "utc_days", "utc_month_key", "year_of", "month_of",
 ]

@@ -120,6 +120,19 @@ def test_id_chunks_cover_every_copy(spark):
     assert len(ids) == 7 and len(set(ids)) == 7
 
 
+def test_only_rows_with_copies_are_ranked(spark, monkeypatch):
+    ranked, dedupe = [], cleaning.dedupe_incidents
+    monkeypatch.setattr(cleaning, "dedupe_incidents", lambda rows: ranked.append(rows.count()) or dedupe(rows))
+    asb = "Anti-social behaviour"
+    rows = [street_row(i) for i in "abcdef"] + [street_row("a", lsoa=None), street_row("g", lsoa=None)]
+    rows += [street_row(None, crime_type=asb)] * 3 + [street_row(None, crime_type=f" {asb} "), street_row(None, crime_type="Theft")]
+    staged, _ = stage_street(spark.createDataFrame(rows, STREET))
+    plain = cleaning.clean_street_incidents(staged)
+    found = cleaning.clean_street_incidents(staged, repeated=cleaning.repeated_rows(staged))
+    assert sorted(found.collect()) == sorted(plain.collect()) and found.count() == 10
+    assert ranked == [12, 5]
+
+
 def test_located_copy_survives_a_later_unlocated_copy(spark):
     raw = spark.createDataFrame(
         [street_row("x", lsoa="E01000001"), street_row("x", lsoa=None, published=TS + dt.timedelta(days=30))], STREET
