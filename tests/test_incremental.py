@@ -1,5 +1,7 @@
 """Incremental and per-force loads equal a full load over the same rows."""
 
+from datetime import datetime
+
 from pyspark.sql import functions as F
 
 from beatwise.operators import cleaning, dimensions
@@ -22,6 +24,17 @@ def _same(a, b):
     return a.count() == b.count() and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def test_only_keys_that_arrive_again_are_ranked(spark, monkeypatch, tmp_path):
+    ranked, dedupe = [], cleaning.dedupe_incidents
+    monkeypatch.setattr(cleaning, "dedupe_incidents", lambda rows: ranked.append(rows.count()) or dedupe(rows))
+    columns = "source string, crime_id string, lsoa_code string, published timestamp, month string, crime_type string, last_outcome string, longitude double, latitude double, location string, lsoa_name string, context string"
+    def rows(ids, day):
+        return spark.createDataFrame([("f", i, "E1", datetime(2016, 1, day), "2016-01", "t", *[None] * 6) for i in ids], columns)
+    merged = incremental.merge_street(rows("abcd", 1), rows("dxy", 2), f"{tmp_path}/merge")
+    assert sorted((r["crime_id"], r["published"].day) for r in merged.collect()) == [("a", 1), ("b", 1), ("c", 1), ("d", 2), ("x", 2), ("y", 2)]
+    assert ranked == [2]
+
+
 def test_increment_equals_full_load(spark):
     raw = data_dir("sf0.01")
     t0, t1 = incremental.default_watermarks(spark, raw)
