@@ -5,8 +5,9 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from beatwise.operators import cleaning, dimensions
-from beatwise.plans import incremental
+from beatwise.plans import incremental, pipeline
 from beatwise.plans.warehouse import open_warehouse
+from beatwise.sources.raw import RawTables
 from beatwise.streaming.state import VersionedState
 from conftest import data_dir
 
@@ -24,6 +25,14 @@ def _same(a, b):
     return a.count() == b.count() and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def test_staging_a_feed_loads_no_warehouse(spark, monkeypatch):
+    monkeypatch.setattr(pipeline, "open_warehouse", None)
+    raw = data_dir("sf0.001")
+    assert pipeline.stage_outcome_feed(spark, raw).count() == RawTables(spark, raw).crime_outcomes.count()
+    staged = pipeline.stage_street_feed(spark, raw).count() + pipeline.street_quarantine(spark, raw).count()
+    assert staged == RawTables(spark, raw).street_crimes.count()
+
+
 def test_only_keys_that_arrive_again_are_ranked(spark, monkeypatch, tmp_path):
     ranked, dedupe = [], cleaning.dedupe_incidents
     monkeypatch.setattr(cleaning, "dedupe_incidents", lambda rows: ranked.append(rows.count()) or dedupe(rows))
