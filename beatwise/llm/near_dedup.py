@@ -237,9 +237,14 @@ def candidates(nodes: DataFrame) -> DataFrame:
     pairs = bands.where(F.col("n") > CROWD).select("node", "key").join(nodes, "node").select("node", "key", second)
     pairs = _shared(pairs.select("node", F.xxhash64(F.least("key", "second"), F.greatest("key", "second")).alias("key")).distinct())
     met = bands.where(F.col("n") <= CROWD).union(pairs.where(F.col("n") <= CROWD)).select("node", "key")
-    members = met.join(nodes.select("node", "signature"), "node").groupBy("key").agg(F.collect_list(F.struct("node", "signature")).alias("members"))
+    members = met.join(nodes.select("node", "signature"), "node").groupBy("key").agg(F.sort_array(F.collect_list(F.struct("node", "signature"))).alias("members"))
     unseen = pairs.where((F.col("n") > CROWD) & (F.col("node") != F.col("pivot"))).select(F.col("node").alias("a"), F.col("pivot").alias("b"))
-    return members.select("members").mapInArrow(_alike_members, "a long, b long").union(unseen)
+    joined = members.select("members").mapInArrow(_alike_members, "a long, b long").union(unseen)
+    # A document of a large group meets others in many bands.  One edge for it and one between
+    # each two of those it met first join the same documents with far fewer rows.
+    met, least = joined.groupBy("a").agg(F.collect_set("b").alias("met")), F.array_min("met")
+    edge = F.transform("met", lambda b: F.struct(F.when(b == least, F.col("a")).otherwise(b).alias("a"), least.alias("b")))
+    return met.select(F.explode(edge).alias("edge")).select("edge.*").distinct()
 
 
 def _grouped(docs: DataFrame) -> DataFrame:

@@ -122,6 +122,15 @@ def test_a_common_line_makes_no_candidates(spark, monkeypatch, crowd):
     assert 12 <= compared[0] < 20
 
 
+def test_a_large_group_needs_few_edges(spark):
+    rng = np.random.default_rng(3)
+    bands = [[100 * i + int(rng.integers(3)) for i in range(32)] for _ in range(200)]
+    nodes = spark.createDataFrame([(i, b, bytearray(128)) for i, b in enumerate(bands)], "node long, bands array<long>, signature binary")
+    edges = near_dedup.candidates(nodes)
+    assert {r["label"] for r in near_dedup.connected_components(edges).collect()} == {0}
+    assert edges.count() < 300
+
+
 def test_near_copies_without_an_id(spark):
     base, other = words(1, 150), words(2, 150)
     texts = [(None, base), (7, base), (8, [*base, "one"]), (None, [*base, "two"]), (None, other), (None, [*other, "three"])]
