@@ -236,9 +236,11 @@ def candidates(nodes: DataFrame) -> DataFrame:
     second = F.explode(F.filter("bands", lambda x: x != F.col("key"))).alias("second")
     pairs = bands.where(F.col("n") > CROWD).select("node", "key").join(nodes, "node").select("node", "key", second)
     pairs = _shared(pairs.select("node", F.xxhash64(F.least("key", "second"), F.greatest("key", "second")).alias("key")).distinct())
-    met = bands.where(F.col("n") <= CROWD).union(pairs.where(F.col("n") <= CROWD)).select("node", "key")
-    members = met.join(nodes.select("node", "signature"), "node").groupBy("key").agg(F.sort_array(F.collect_list(F.struct("node", "signature"))).alias("members"))
-    unseen = pairs.where((F.col("n") > CROWD) & (F.col("node") != F.col("pivot"))).select(F.col("node").alias("a"), F.col("pivot").alias("b"))
+    # A large group shares many bands, and in most of them the same smallest node, the pivot.  Gathered by
+    # pivot, a document is compared and joined once and not for each band.
+    met = bands.where(F.col("n") <= CROWD).union(pairs.where(F.col("n") <= CROWD)).select("node", "pivot").distinct()
+    members = met.join(nodes.select("node", "signature"), "node").groupBy("pivot").agg(F.sort_array(F.collect_list(F.struct("node", "signature"))).alias("members"))
+    unseen = pairs.where((F.col("n") > CROWD) & (F.col("node") != F.col("pivot"))).select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
     joined = members.select("members").mapInArrow(_alike_members, "a long, b long").union(unseen)
     # A document of a large group meets others in many bands.  One edge for it and one between
     # each two of those it met first join the same documents with far fewer rows.

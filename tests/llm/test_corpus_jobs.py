@@ -131,6 +131,26 @@ def test_a_large_group_needs_few_edges(spark):
     assert edges.count() < 300
 
 
+@pytest.mark.parametrize("crowd", [1024, 50])
+def test_a_large_group_is_compared_once_per_pivot(spark, monkeypatch, crowd):
+    made, alike_members = spark.sparkContext.accumulator(0), near_dedup._alike_members
+
+    def counted(batches):
+        for edges in alike_members(batches):
+            made.add(edges.num_rows)
+            yield edges
+
+    monkeypatch.setattr(near_dedup, "CROWD", crowd)
+    monkeypatch.setattr(near_dedup, "_alike_members", counted)
+    rng = np.random.default_rng(5)
+    # Bands made up for the test: each document has two thirds of those of the first one.
+    bands = [[100 * i + (k if k and rng.integers(3) == 0 else 0) * 10_000 for i in range(32)] for k in range(200)]
+    nodes = spark.createDataFrame([(k, b, bytearray(128)) for k, b in enumerate(bands)], "node long, bands array<long>, signature binary")
+    edges = near_dedup.candidates(nodes)
+    assert {r["label"] for r in near_dedup.connected_components(edges).collect()} == {0}
+    assert made.value < 1000
+
+
 def test_near_copies_without_an_id(spark):
     base, other = words(1, 150), words(2, 150)
     texts = [(None, base), (7, base), (8, [*base, "one"]), (None, [*base, "two"]), (None, other), (None, [*other, "three"])]
