@@ -31,14 +31,14 @@ CAPACITY = 4096
 END_ID = 1
 TOKENIZER = "word_bpe_49k.json"
 #: Bytes of distinct words whose ids a Python worker remembers before it starts anew.
-MEMO_BYTES = 24_000_000
+MEMO_BYTES = 4_000_000
 #: Put between words that are encoded together; always a token of its own.
 MARK = "\x7f"
 #: Texts with these are encoded whole: the mark, characters at which only ``str.split`` splits, the
 #: one letter whose lower case depends on its neighbours, and the start of special tokens.
 WHOLE = (MARK, "\x1c", "\x1d", "\x1e", "\x1f", "\u03a3", "<|")
 #: Characters of texts whose words are looked up together, and words per call of the tokenizer.
-GROUP_CHARS, WORDS = 1_500_000, 20
+GROUP_CHARS, WORDS = 1_000_000, 20
 
 
 class WordIds:

@@ -131,6 +131,13 @@ def test_a_large_group_needs_few_edges(spark):
     assert edges.count() < 300
 
 
+def test_packing_remembers_a_bounded_number_of_words(monkeypatch):
+    encoder = packing.WordIds(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER))
+    monkeypatch.setattr(encoder, "_tokenize", lambda words: [bytes(4)] * len(words))
+    texts = (" ".join(map(str, range(at, at + 10_000))) for at in range(10**6, 10**6 + 800_000, 10_000))
+    assert max(encoder.known.nbytes for _ in encoder.encode(texts)) < 8_000_000
+
+
 @pytest.mark.parametrize("crowd", [1024, 50])
 def test_a_large_group_is_compared_once_per_pivot(spark, monkeypatch, crowd):
     made, alike_members = spark.sparkContext.accumulator(0), near_dedup._alike_members
