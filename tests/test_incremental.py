@@ -44,6 +44,16 @@ def test_only_keys_that_arrive_again_are_ranked(spark, monkeypatch, tmp_path):
     assert ranked == [2]
 
 
+def test_keys_that_arrive_again_are_kept_as_hashes(spark, tmp_path):
+    texts = ("month", "crime_type", "last_outcome", "location", "lsoa_name", "context", "longitude", "latitude")
+    rows = spark.sql("select 'F' source, id crime_id, 'E1' lsoa_code, timestamp'2016-01-01' published from values ('a'), ('b') t(id)")
+    rows = rows.select("*", *[F.lit(None).cast("string").alias(c) for c in texts])
+    incremental.merge_street(rows, rows.where("crime_id = 'b'"), str(tmp_path))
+    assert [tuple(r) for r in spark.read.parquet(f"{tmp_path}/revised_keys").collect()] == [
+        tuple(r) for r in rows.where("crime_id = 'b'").selectExpr("xxhash64(source, crime_id)").collect()
+    ]
+
+
 def test_increment_equals_full_load(spark):
     raw = data_dir("sf0.01")
     t0, t1 = incremental.default_watermarks(spark, raw)
