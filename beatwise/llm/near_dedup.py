@@ -226,22 +226,42 @@ def _shared(keys: DataFrame) -> DataFrame:
     return staged(keys.join(sizes, "key"), "shared-keys")
 
 
+def _gathered(crowd: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Edges of the groups that fill crowded bands, and the rows of ``crowd`` outside them.
+
+    Documents alike with the smallest one of a crowded band are in one group with it.  Where a group
+    has most of a band, the others that meet it in two bands are joined to it unseen.
+    """
+    known = nodes.select("node", "signature")
+    pivots = known.select(F.col("node").alias("pivot"), F.col("signature").alias("first"))
+    both = F.array(F.struct(F.col("pivot").alias("node"), F.col("first").alias("signature")), F.struct("node", "signature"))
+    met = crowd.select("node", "pivot").where("node != pivot").distinct().join(known, "node").join(pivots, "pivot")
+    part = connected_components(met.select(both.alias("members")).mapInArrow(_alike_members, "a long, b long"))
+    placed = crowd.join(part, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    main = placed.groupBy("key", "label", "n").count().where(2 * F.col("count") > F.col("n")).select("key", F.col("label").alias("main"))
+    others = staged(placed.join(main, "key", "left").where("main is null or label != main").select("node", "key", "main"), "others")
+    visits = others.where("main is not null").groupBy("node", "main").count().where("count > 1")
+    return part.select(F.col("node").alias("a"), F.col("label").alias("b")).union(visits.select("node", "main")), others.select("node", "key")
+
+
 def candidates(nodes: DataFrame) -> DataFrame:
     """Edges (``a``, ``b``) that join the documents (``node``, ``bands``, ``signature``) that may be similar.
 
-    Documents that share a band meet.  Where more than ``CROWD`` do, they meet those that share a
-    second band with them; if these are still too many, all of them are joined unseen.
+    Documents that share a band meet.  Where more than ``CROWD`` do, most of them are usually copies of
+    one text, which are gathered first.  The others meet those that share a second band with them; if
+    these are still too many, all of them are joined unseen.
     """
     bands = _shared(nodes.select("node", F.explode("bands").alias("key")))
+    gathered, others = _gathered(bands.where(F.col("n") > CROWD), nodes)
     second = F.explode(F.filter("bands", lambda x: x != F.col("key"))).alias("second")
-    pairs = bands.where(F.col("n") > CROWD).select("node", "key").join(nodes, "node").select("node", "key", second)
+    pairs = others.join(nodes, "node").select("node", "key", second)
     pairs = _shared(pairs.select("node", F.xxhash64(F.least("key", "second"), F.greatest("key", "second")).alias("key")).distinct())
     # A large group shares many bands, and in most of them the same smallest node, the pivot.  Gathered by
     # pivot, a document is compared and joined once and not for each band.
     met = bands.where(F.col("n") <= CROWD).union(pairs.where(F.col("n") <= CROWD)).select("node", "pivot").distinct()
     members = met.join(nodes.select("node", "signature"), "node").groupBy("pivot").agg(F.sort_array(F.collect_list(F.struct("node", "signature"))).alias("members"))
     unseen = pairs.where((F.col("n") > CROWD) & (F.col("node") != F.col("pivot"))).select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
-    joined = members.select("members").mapInArrow(_alike_members, "a long, b long").union(unseen)
+    joined = members.select("members").mapInArrow(_alike_members, "a long, b long").union(unseen).union(gathered)
     # A document of a large group meets others in many bands.  One edge for it and one between
     # each two of those it met first join the same documents with far fewer rows.
     met, least = joined.groupBy("a").agg(F.collect_set("b").alias("met")), F.array_min("met")

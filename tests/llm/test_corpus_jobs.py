@@ -158,6 +158,19 @@ def test_a_large_group_is_compared_once_per_pivot(spark, monkeypatch, crowd):
     assert made.value < 1000
 
 
+def test_a_crowded_group_is_not_spread_over_pairs_of_bands(spark, monkeypatch):
+    made, shared = [], near_dedup._shared
+    monkeypatch.setattr(near_dedup, "CROWD", 50)
+    monkeypatch.setattr(near_dedup, "_shared", lambda keys: made.append(shared(keys)) or made[-1])
+    rng = np.random.default_rng(7)
+    # Bands made up for the test: each document has most of those of the first one.
+    bands = [[100 * i + (k if k and rng.integers(5) == 0 else 0) * 10_000 for i in range(32)] for k in range(200)]
+    nodes = spark.createDataFrame([(k, b, bytearray(128)) for k, b in enumerate(bands)], "node long, bands array<long>, signature binary")
+    edges = near_dedup.candidates(nodes)
+    assert {r["label"] for r in near_dedup.connected_components(edges).collect()} == {0}
+    assert sum(rows.count() for rows in made) < 32 * 200
+
+
 def test_near_copies_without_an_id(spark):
     base, other = words(1, 150), words(2, 150)
     texts = [(None, base), (7, base), (8, [*base, "one"]), (None, [*base, "two"]), (None, other), (None, [*other, "three"])]
