@@ -123,7 +123,8 @@ def predict_languages(texts: Column, model: LanguageModel, spark: SparkSession)
     """Language (``lang_pred``) and ``score`` of each text, read from the whole of it.
 
     Texts that are null, empty or without any letter get ``und`` with score 0.  Only the text goes to
-    Python and only the language comes back.
+    Python and only the language comes back.  The function is declared as not deterministic, so that a filter
+    on the language doesn't predict it a second time.
     """
     found = spark.sparkContext.broadcast(model)
 
@@ -132,7 +133,7 @@ def predict_languages(texts: Column, model: LanguageModel, spark: SparkSession)
         rows = [found.value.predict(x.as_py()) for x in texts]
         return pa.StructArray.from_arrays([pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.float64())], ["lang_pred", "score"])
 
-    return predict(texts)
+    return predict.asNondeterministic()(texts)
 
 
 def name_languages(docs: DataFrame) -> DataFrame:

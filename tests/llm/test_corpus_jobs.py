@@ -171,6 +171,12 @@ def test_a_crowded_group_is_not_spread_over_pairs_of_bands(spark, monkeypatch):
     assert sum(rows.count() for rows in made) < 32 * 200
 
 
+def test_languages_are_predicted_once(spark, capsys):
+    rows = [(i, f"{w} " * 20, lang) for i, (w, lang) in enumerate([("the house", "en"), ("das Haus", "de"), ("the mouse", None)])]
+    language_id.name_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string")).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_near_copies_without_an_id(spark):
     base, other = words(1, 150), words(2, 150)
     texts = [(None, base), (7, base), (8, [*base, "one"]), (None, [*base, "two"]), (None, other), (None, [*other, "three"])]
